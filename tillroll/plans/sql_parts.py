@@ -93,7 +93,9 @@ FROM cur c FULL OUTER JOIN prev p ON {null_safe_on('c', 'p')}
 """
 
 
-def backfill_sql(periods: tuple[str, ...], start: str, end: str, counts: bool = False) -> str:
+def backfill_sql(
+    periods: tuple[str, ...], start: str, end: str, counts: bool = False, lines_where: str | None = None
+) -> str:
     """Comparisons of every as-of date in [start, end] as a calendar join."""
     parts = []
     for period in periods:
@@ -110,7 +112,7 @@ FROM cal"""
     return f"""
 WITH cal AS ({calendar(start, end)}),
 b AS ({bounds}),
-l AS ({typed_lines()}),
+l AS ({typed_lines(lines_where or top_level())}),
 j AS (SELECT b.period, b.as_of, b.cur_lo, b.cur_hi, b.prev_lo, b.prev_hi, l.*
       FROM b JOIN l ON l.label IN (b.cur_label, b.prev_label)
       AND (l.t BETWEEN b.cur_lo AND b.cur_hi OR l.t BETWEEN b.prev_lo AND b.prev_hi)),
