@@ -246,8 +246,8 @@ MONTHLY_MEASURE_SUBSET_SQL = (
 )
 
 
-def strict_sum_sql(c: str) -> str:
-    return f"CAST(CASE WHEN count({c}) = count(*) THEN sum({c}) END AS DECIMAL(28,4)) AS {c}"
+def strict_sum_sql(c: str, alias: str | None = None) -> str:
+    return f"CAST(CASE WHEN count({c}) = count(*) THEN sum({c}) END AS DECIMAL(28,4)) AS {alias or c}"
 
 
 STRICT_GROUPED_SUM_SQL = (
