@@ -57,7 +57,13 @@ def _first_needed_day(start: _dt.date) -> _dt.date:
 
 
 def labelled_lines(lines: DataFrame, source_col: str = "source_file") -> DataFrame:
-    """Typed lines with the year label of their file as ``_label``."""
+    """Typed lines with the year label of their file as ``_label``.
+
+    Lines that already carry ``_label`` (such as daily totals kept per file
+    label) are used as they are.
+    """
+    if "_label" in lines.columns:
+        return lines
     return lines.withColumn("_label", year_label(source_col))
 
 
