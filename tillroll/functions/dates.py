@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 # A sales date: yyyy-MM-dd, optionally followed by a space or 'T' and anything.
 _ISO_DATE_PREFIX = r"(?s)^(\d{4}-\d{2}-\d{2})(?:[ T].*)?$"
-_SURROUNDING_SPACE = r"^\s+|\s+$"
+# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def _col(c) -> Column:
@@ -22,7 +23,7 @@ def _col(c) -> Column:
 
 def strip_space(c) -> Column:
     """Remove surrounding white space (tabs and line breaks included)."""
-    return F.regexp_replace(_col(c), _SURROUNDING_SPACE, "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_sales_date(c) -> Column:

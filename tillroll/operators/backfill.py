@@ -39,7 +39,6 @@ from tillroll.functions.dates import (
     is_leap_day,
     next_year_position,
     period_end,
-    period_start,
 )
 from tillroll.schema import CUR, KEYS, MEASURES, PERIODS, PREV, SALES_DATE, SUM_TYPE, side_columns
 from tillroll.sources.sales_files import year_label
@@ -98,28 +97,32 @@ def daily_side_totals(
     )
 
 
-def _events(daily: DataFrame, period: str, keys, measures, date_col) -> DataFrame:
+def _events(daily: DataFrame, periods: Sequence[str], keys, measures, date_col) -> DataFrame:
+    """Each daily total as up to one current and one previous event per period.
+
+    One ``explode`` over the (period, side) pairs keeps a single scan and
+    aggregate of the lines under every event.
+    """
     t = F.col(date_col)
-    cur_cols = [F.col(f"{m}_{CUR}").alias(f"{m}_{CUR}") for m in measures]
-    null_cur = [F.lit(None).cast(SUM_TYPE).alias(f"{m}_{CUR}") for m in measures]
-    prev_cols = [F.col(f"{m}_{PREV}").alias(f"{m}_{PREV}") for m in measures]
-    null_prev = [F.lit(None).cast(SUM_TYPE).alias(f"{m}_{PREV}") for m in measures]
-    zero = F.lit(0).cast("bigint")
-    cur = daily.where(F.col("_n_cur") > 0).select(
-        F.lit(period).alias("period"), t.alias("_pos"), *keys, *cur_cols, *null_prev,
-        F.col("_n_cur"), zero.alias("_n_prev"),
-    )
-    prev_src = daily.where(F.col("_n_prev") > 0)
-    if period == "ytd":
-        pos = next_year_position(t)
-    else:
-        prev_src = prev_src.where(~is_leap_day(t))
-        pos = F.add_months(t, 12)
-    prev = prev_src.select(
-        F.lit(period).alias("period"), pos.alias("_pos"), *keys, *null_cur, *prev_cols,
-        zero.alias("_n_cur"), F.col("_n_prev"),
+    pairs = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(s).alias("s")) for p in periods for s in (CUR, PREV)])
+    e = daily.select("*", F.explode(pairs).alias("_e"))
+    period, is_cur = F.col("_e.p"), F.col("_e.s") == CUR
+    pos = F.when(is_cur, t).when(period == "ytd", next_year_position(t)).otherwise(F.add_months(t, 12))
+    keep = F.when(is_cur, F.col("_n_cur") > 0).otherwise(
+        (F.col("_n_prev") > 0) & ~((period == "mtd") & is_leap_day(t))
     )
-    return cur.unionByName(prev).withColumn("_anchor", period_start(F.col("_pos"), period))
+    zero = F.lit(0).cast("bigint")
+    cols = [period.alias("period"), pos.alias("_pos"), *keys]
+    for m in measures:
+        cols.append(F.when(is_cur, F.col(f"{m}_{CUR}")).alias(f"{m}_{CUR}"))
+        cols.append(F.when(~is_cur, F.col(f"{m}_{PREV}")).alias(f"{m}_{PREV}"))
+    cols += [
+        F.when(is_cur, F.col("_n_cur")).otherwise(zero).alias("_n_cur"),
+        F.when(is_cur, zero).otherwise(F.col("_n_prev")).alias("_n_prev"),
+    ]
+    out = e.where(keep).select(*cols)
+    anchor = F.when(F.col("period") == "ytd", F.trunc("_pos", "year")).otherwise(F.trunc("_pos", "month"))
+    return out.withColumn("_anchor", anchor)
 
 
 def _anchor_count(lo: _dt.date, hi: _dt.date, period: str) -> int:
@@ -172,10 +175,7 @@ def backfill(
     buckets = {p: max(1, share // _anchor_count(lo, hi, p)) for p in periods}
 
     daily = daily_side_totals(labelled_lines(lines), _first_needed_day(lo), hi, keys, measures, date_col)
-    events = None
-    for p in periods:
-        e = _events(daily, p, keys, measures, date_col)
-        events = e if events is None else events.unionByName(e)
+    events = _events(daily, periods, keys, measures, date_col)
 
     first_anchor = {p: (lo.replace(month=1, day=1) if p == "ytd" else lo.replace(day=1)) for p in periods}
     relevant = F.lit(False)

@@ -14,7 +14,8 @@ KEY_LIST = ", ".join(KEYS)
 
 
 def trim_ws(x: str) -> str:
-    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    """Remove surrounding ASCII white space."""
+    return f"trim({x}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 
 
 def sales_date(x: str = "tanggal") -> str:
