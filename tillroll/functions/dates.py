@@ -11,8 +11,9 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A sales date: yyyy-MM-dd, optionally followed by a space or 'T' and anything.
-_ISO_DATE_PREFIX = r"(?s)^(\d{4}-\d{2}-\d{2})(?:[ T].*)?$"
+# A sales date: yyyy-MM-dd, optionally followed by a space or 'T' and anything,
+# with any surrounding white space.
+_ISO_DATE_PREFIX = r"(?s)^\s*(\d{4}-\d{2}-\d{2})(?:[ T].*|\s*)$"
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -33,8 +34,9 @@ def parse_sales_date(c) -> Column:
     yyyy-MM-dd, followed by nothing or by a space or 'T' and anything.
     Other shapes (dd/MM/yyyy, bare years, 2023-02-29, empty) give NULL.
     """
-    head = F.regexp_extract(strip_space(c), _ISO_DATE_PREFIX, 1)
-    return F.try_to_date(F.nullif(head, F.lit("")), "yyyy-MM-dd")
+    head = F.regexp_extract(_col(c), _ISO_DATE_PREFIX, 1)
+    # A strict cast: an impossible day such as 2023-02-29 gives NULL.
+    return head.try_cast("date")
 
 
 def prior_date(c) -> Column:

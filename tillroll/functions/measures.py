@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import strip_space
 from tillroll.schema import SUM_TYPE, VALUE_TYPE
 
-# A measure: optional sign, digits, optionally a point and one to four digits.
-_PLAIN_NUMBER = r"^[+-]?\d+(\.\d{1,4})?$"
+# A measure: optional sign, digits, optionally a point and one to four digits,
+# with any surrounding white space.
+_PLAIN_NUMBER = r"^\s*[+-]?\d+(\.\d{1,4})?\s*$"
 
 
 def _col(c) -> Column:
@@ -23,7 +23,8 @@ def lenient_decimal(c, dtype: str = VALUE_TYPE) -> Column:
     exponents, letters and empty text give NULL instead of failing the job,
     as do numbers too large for the type.
     """
-    text = strip_space(c)
+    text = _col(c)
+    # The cast itself ignores surrounding white space.
     return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(dtype))
 
 

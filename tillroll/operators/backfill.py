@@ -74,26 +74,22 @@ def daily_side_totals(
     measures: Sequence[str] = MEASURES,
     date_col: str = SALES_DATE,
 ) -> DataFrame:
-    """Per (date, keys): sums a current-year and a previous-year side may use.
+    """Per (date, keys, lag): sums and line count of dated, labelled lines.
 
-    ``lines`` are typed lines with ``_label``.  A line of a file labelled L
-    dated in year y counts for the current side when the as-of year y reads
-    L, i.e. (y - L) mod 100 is 0 or 1, and for the previous side of the as-of
-    year y + 1 when (y - L) mod 100 is 99 or 0.
+    ``lines`` are typed lines with ``_label``.  The lag (y - L) mod 100 of a
+    line dated in year y from a file labelled L decides its use: it counts for
+    the current side of as-of year y when the lag is 0 or 1 (that year reads
+    the file), and for the previous side of as-of year y + 1 when it is 99 or
+    0.  Other lags are never read by a window that holds the line.
     """
     t = F.col(date_col)
     lag = F.pmod(F.year(t) - F.col("_label"), F.lit(100))
-    cur_ok = lag.isin(0, 1)
-    prev_ok = lag.isin(99, 0)
-    aggs = []
-    for m in measures:
-        aggs.append(F.sum(F.when(cur_ok, F.col(m))).alias(f"{m}_{CUR}"))
-        aggs.append(F.sum(F.when(prev_ok, F.col(m))).alias(f"{m}_{PREV}"))
-    aggs += [F.count(F.when(cur_ok, 1)).alias("_n_cur"), F.count(F.when(prev_ok, 1)).alias("_n_prev")]
     return (
         lines.where(t.between(F.lit(lo), F.lit(hi)) & F.col("_label").isNotNull())
-        .groupBy(t.alias(date_col), *keys)
-        .agg(*aggs)
+        .withColumn("_lag", lag)
+        .where(F.col("_lag").isin(0, 1, 99))
+        .groupBy(t.alias(date_col), *keys, "_lag")
+        .agg(*[F.sum(m).alias(m) for m in measures], F.count(F.lit(1)).alias("_n"))
     )
 
 
@@ -107,18 +103,17 @@ def _events(daily: DataFrame, periods: Sequence[str], keys, measures, date_col)
     pairs = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(s).alias("s")) for p in periods for s in (CUR, PREV)])
     e = daily.select("*", F.explode(pairs).alias("_e"))
     period, is_cur = F.col("_e.p"), F.col("_e.s") == CUR
+    lag = F.col("_lag")
     pos = F.when(is_cur, t).when(period == "ytd", next_year_position(t)).otherwise(F.add_months(t, 12))
-    keep = F.when(is_cur, F.col("_n_cur") > 0).otherwise(
-        (F.col("_n_prev") > 0) & ~((period == "mtd") & is_leap_day(t))
-    )
+    keep = F.when(is_cur, lag.isin(0, 1)).otherwise(lag.isin(99, 0) & ~((period == "mtd") & is_leap_day(t)))
     zero = F.lit(0).cast("bigint")
     cols = [period.alias("period"), pos.alias("_pos"), *keys]
     for m in measures:
-        cols.append(F.when(is_cur, F.col(f"{m}_{CUR}")).alias(f"{m}_{CUR}"))
-        cols.append(F.when(~is_cur, F.col(f"{m}_{PREV}")).alias(f"{m}_{PREV}"))
+        cols.append(F.when(is_cur, F.col(m)).alias(f"{m}_{CUR}"))
+        cols.append(F.when(~is_cur, F.col(m)).alias(f"{m}_{PREV}"))
     cols += [
-        F.when(is_cur, F.col("_n_cur")).otherwise(zero).alias("_n_cur"),
-        F.when(is_cur, zero).otherwise(F.col("_n_prev")).alias("_n_prev"),
+        F.when(is_cur, F.col("_n")).otherwise(zero).alias("_n_cur"),
+        F.when(is_cur, zero).otherwise(F.col("_n")).alias("_n_prev"),
     ]
     out = e.where(keep).select(*cols)
     anchor = F.when(F.col("period") == "ytd", F.trunc("_pos", "year")).otherwise(F.trunc("_pos", "month"))
@@ -188,8 +183,10 @@ def backfill(
         partitions, "period", "_anchor", "_bucket"
     )
 
+    # Events tied on a position get one running row each; only the last of
+    # them reaches the next position, the others cover no date and drop out.
     order = Window.partitionBy("period", "_anchor", "_bucket", *keys).orderBy("_pos")
-    running = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = [F.sum(c).over(running).cast(dtype).alias(c) for c in side_columns(measures)]
     counts = ["n_cur", "n_prev"] if with_counts else []
     sums += [F.sum(f"_{c}").over(running).alias(c) for c in counts]

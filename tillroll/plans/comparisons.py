@@ -26,7 +26,7 @@ from tillroll.sources.sales_files import all_sales_lines, is_year_file, typed
 
 def year_lines(spark: SparkSession, root: str, years: Iterable[int]) -> DataFrame:
     """Typed lines of the top-level files of the given years (none if absent)."""
-    raw = tables.lines(spark, root)
+    raw = tables.lines(spark, root, spread_narrow=True)
     cond = F.lit(False)
     for y in sorted(set(years)):
         cond = cond | is_year_file("source_file", y)
@@ -35,7 +35,7 @@ def year_lines(spark: SparkSession, root: str, years: Iterable[int]) -> DataFram
 
 def dated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed lines of every top-level sales export that carry a date."""
-    return all_sales_lines(tables.lines(spark, root)).where(F.col(SALES_DATE).isNotNull())
+    return all_sales_lines(tables.lines(spark, root, spread_narrow=True)).where(F.col(SALES_DATE).isNotNull())
 
 
 def period_filter(spark: SparkSession, root: str, lo="2024-02-01", hi="2024-02-29") -> DataFrame:

@@ -54,7 +54,7 @@ def sales_lines_for(spark: SparkSession, root: str, start, end) -> DataFrame:
         cond = cond | sf.is_year_file("file_path", y)
     paths = [r.file_path for r in listing.where(cond).select("file_path").collect()]
     sf.require_headers(listing, paths)
-    raw = tables.lines(spark, root)
+    raw = tables.lines(spark, root, spread_narrow=True)
     ycond = F.lit(False)
     for y in needed_years(start, end):
         ycond = ycond | sf.is_year_file(SOURCE_FILE, y)
