@@ -25,11 +25,11 @@ from tillroll.plans import monthly as monthly_sql
 from tillroll.plans import snapshots as snapshots_sql
 from tillroll.plans import sql_parts as sql
 from tillroll.plans.comparisons import as_of_calendar
-from tillroll.plans.snapshots import DEFAULT_CUTOFF, affected, snapshot_gaps
+from tillroll.plans.snapshots import DEFAULT_CUTOFF, flagged_backfill, snapshot_gaps
 from tillroll.schema import KEYS, SNAPSHOT_MEASURES, SOURCE_FILE
 from tillroll.sources import sales_files as sf
 from tillroll.sources.stores import MonthlyStore, SnapshotStore
-from tillroll.storage import fresh_dir
+from tillroll.storage import fresh_dir, materialize
 
 SNAPSHOT_COLUMNS = ["period", "as_of", *KEYS, *SNAPSHOT_MEASURES]
 
@@ -178,7 +178,7 @@ def backfill_resume_job(
     lo, hi = check_range(start, end)
     st = adopted_store(spark, root, store)
     # Materialise the gaps before the store they are read from is written.
-    gaps = snapshot_gaps(st.listing(), spark, lo, hi).checkpoint(eager=True)
+    gaps = materialize(snapshot_gaps(st.listing(), spark, lo, hi))
     return write_snapshots(st, sales_lines_for(spark, root, lo, hi), lo, hi, pairs=gaps)
 
 
@@ -194,8 +194,13 @@ def incremental_snapshot_refresh(
     lo, hi = check_range(start, end)
     st = adopted_store(spark, root, store)
     lines = sales_lines_for(spark, root, lo, hi)
-    pairs = affected(lines, tables.files(spark, root), lo, hi, cutoff).checkpoint(eager=True)
-    return write_snapshots(st, lines, lo, hi, pairs=pairs)
+    # One backfill gives both the new rows and which snapshots they change.
+    flagged = materialize(flagged_backfill(lines, tables.files(spark, root), lo, hi, cutoff))
+    pairs = materialize(flagged.where("changed").select("period", "as_of").distinct())
+    rows = flagged.join(F.broadcast(pairs), ["period", "as_of"], "left_semi").select(*SNAPSHOT_COLUMNS)
+    st.write(rows, pairs)
+    written = st.rows().where(F.col("as_of").between(F.lit(lo), F.lit(hi)))
+    return written.join(F.broadcast(pairs), ["period", "as_of"], "left_semi").select(*SNAPSHOT_COLUMNS)
 
 
 # Reference SQL (DuckDB) at the default parameters.

@@ -21,7 +21,7 @@ from tillroll.operators.backfill import backfill, needed_years
 from tillroll.plans import sql_parts as sql
 from tillroll.plans.calendars import months_between
 from tillroll.plans.comparisons import as_of_calendar, year_lines
-from tillroll.schema import KEYS, MONTHLY_MEASURES, SNAPSHOT_MEASURES, SOURCE_FILE
+from tillroll.schema import KEYS, MEASURES, MONTHLY_MEASURES, SNAPSHOT_MEASURES, SOURCE_FILE
 
 FIRST_MONTH, LAST_MONTH = "2024-01", "2025-06"
 
@@ -173,19 +173,37 @@ def delivered_by(listing: DataFrame, cutoff) -> DataFrame:
     )
 
 
-def changed_pairs(new: DataFrame, old: DataFrame) -> DataFrame:
-    """(period, as_of) pairs whose row sets differ, NULL equal to NULL."""
-    cols = ["period", "as_of", *KEYS, *SNAPSHOT_MEASURES]
-    tagged = new.select(*cols, F.lit(1).alias("_w")).unionByName(old.select(*cols, F.lit(-1).alias("_w")))
-    diff = tagged.groupBy(*cols).agg(F.sum("_w").alias("_d")).where(F.col("_d") != 0)
-    return diff.select("period", "as_of").distinct()
+_EARLY = "_early"
+
+
+def flagged_backfill(lines: DataFrame, listing: DataFrame, start, end, cutoff) -> DataFrame:
+    """Backfill rows from all files, each marked ``changed`` against the files up to the cutoff.
+
+    Every measure is also summed over the lines of files delivered at or
+    before the cutoff, with a count of those lines, in the same aggregate and
+    running window.  A group changes at a date when it has no early line in
+    that date's windows (it is new) or when some value differs, NULL equal to
+    NULL.  Groups cannot vanish: the early files are a subset of all files.
+    """
+    lo, hi = check_range(start, end)
+    early = delivered_by(listing, cutoff).withColumn(_EARLY, F.lit(True))
+    flagged = lines.join(early, SOURCE_FILE, "left").withColumn(_EARLY, F.coalesce(F.col(_EARLY), F.lit(False)))
+    early_cols = {f"{m}{_EARLY}": F.when(F.col(_EARLY), F.col(m)) for m in MEASURES}
+    early_cols[f"n{_EARLY}"] = F.when(F.col(_EARLY), F.lit(1).cast("decimal(18,4)"))
+    flagged = flagged.withColumns(early_cols)
+    rows = backfill(flagged, lo, hi, measures=[*MEASURES, *early_cols])
+    present = F.col(f"n{_EARLY}_cur").isNotNull() | F.col(f"n{_EARLY}_prev").isNotNull()
+    same = present
+    for m in MEASURES:
+        for side in ("cur", "prev"):
+            same = same & F.col(f"{m}_{side}").eqNullSafe(F.col(f"{m}{_EARLY}_{side}"))
+    return rows.select("period", "as_of", *KEYS, *SNAPSHOT_MEASURES, (~same).alias("changed"))
 
 
 def affected(lines: DataFrame, listing: DataFrame, start, end, cutoff) -> DataFrame:
     """Pairs of [start, end] whose comparison changes when files after the cutoff arrive."""
-    lo, hi = check_range(start, end)
-    old_lines = lines.join(delivered_by(listing, cutoff), SOURCE_FILE, "left_semi")
-    return changed_pairs(backfill(lines, lo, hi), backfill(old_lines, lo, hi))
+    rows = flagged_backfill(lines, listing, start, end, cutoff)
+    return rows.where("changed").select("period", "as_of").distinct()
 
 
 DEFAULT_CUTOFF = "2025-01-01T00:00:00+00:00"

@@ -23,6 +23,7 @@ from tillroll.functions.dates import check_range, is_leap_day, next_year_positio
 from tillroll.operators.backfill import backfill
 from tillroll.schema import PERIODS, SALES_DATE
 from tillroll.sources.stores import SnapshotStore
+from tillroll.storage import materialize
 from tillroll.streaming.daily_totals import DailyTotalsTable, run
 
 
@@ -75,7 +76,7 @@ def run_refresh(
     def restate(changed: DataFrame, batch_id: int) -> None:
         first = store.units_listed().limit(1).count() == 0
         pairs = all_pairs(spark, lo, hi) if first else touched_pairs(changed, lo, hi)
-        pairs = pairs.checkpoint(eager=True)
+        pairs = materialize(pairs)
         span = pairs.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
         if span.lo is None:
             return
