@@ -155,18 +155,17 @@ def backfill(
     Dates without any group give no rows.  With ``with_counts`` each row also
     holds ``n_cur`` and ``n_prev``, the lines of each window, so a group
     whose lines are all unparsable still shows which years it sold in.
-    ``partitions`` is the shuffle
-    width before the running window, by default the session's
-    ``spark.sql.shuffle.partitions``.
+    ``partitions`` fixes the shuffle width before the running window; by
+    default it follows ``spark.sql.shuffle.partitions`` and adaptive
+    execution may merge small partitions.
     """
     lo, hi = check_range(start, end)
     for p in periods:
         if p not in PERIODS:
             raise ValueError(f"period must be 'ytd' or 'mtd', not {p!r}")
     spark = lines.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    share = max(1, partitions // len(periods))
+    width = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    share = max(1, width // len(periods))
     buckets = {p: max(1, share // _anchor_count(lo, hi, p)) for p in periods}
 
     daily = daily_side_totals(labelled_lines(lines), _first_needed_day(lo), hi, keys, measures, date_col)
@@ -179,9 +178,10 @@ def backfill(
             (F.col("period") == p) & (F.col("_anchor") >= F.lit(first_anchor[p]))
         )
     events = events.where(relevant & (F.col("_pos") <= F.lit(hi)))
-    events = events.withColumn("_bucket", _bucket(keys, buckets)).repartition(
-        partitions, "period", "_anchor", "_bucket"
-    )
+    events = events.withColumn("_bucket", _bucket(keys, buckets))
+    # Without an explicit width, adaptive execution may merge small partitions.
+    by = ["period", "_anchor", "_bucket"]
+    events = events.repartition(partitions, *by) if partitions else events.repartition(*by)
 
     # Events tied on a position get one running row each; only the last of
     # them reaches the next position, the others cover no date and drop out.

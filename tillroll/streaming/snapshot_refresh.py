@@ -68,6 +68,7 @@ def run_refresh(
     start,
     end,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the stream that keeps the snapshots of [start, end] in ``store`` current."""
     lo, hi = check_range(start, end)
@@ -83,4 +84,6 @@ def run_refresh(
         rows = backfill(totals.as_lines(), span.lo, span.hi)
         store.write(rows.join(F.broadcast(pairs), ["period", "as_of"], "left_semi"), pairs)
 
-    return run(lines_stream, totals, checkpoint, on_batch=restate, available_now=available_now)
+    return run(
+        lines_stream, totals, checkpoint, on_batch=restate, available_now=available_now, state_partitions=state_partitions
+    )
