@@ -7,7 +7,6 @@ import tempfile
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillroll.operators import monthly as M
 from tillroll.plans.jobs import write_monthly

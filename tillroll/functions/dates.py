@@ -14,19 +14,12 @@ from pyspark.sql import functions as F
 # A sales date: yyyy-MM-dd, optionally followed by a space or 'T' and anything,
 # with any surrounding white space.
 _ISO_DATE_PREFIX = r"(?s)^\s*(\d{4}-\d{2}-\d{2})(?:[ T].*|\s*)$"
-# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
-WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_space(c) -> Column:
-    """Remove surrounding white space (tabs and line breaks included)."""
-    return F.trim(_col(c), F.lit(WHITE_SPACE))
-
-
 def parse_sales_date(c) -> Column:
     """Date named by a sales date text, or NULL.
 
@@ -52,11 +45,6 @@ def month_start(c) -> Column:
     return F.trunc(_col(c), "month")
 
 
-def period_start(c, period: str) -> Column:
-    """First day of the year (ytd) or month (mtd) containing the date."""
-    return year_start(c) if period == "ytd" else month_start(c)
-
-
 def period_end(c, period: str) -> Column:
     """Last day of the year (ytd) or month (mtd) containing the date."""
     if period == "ytd":
