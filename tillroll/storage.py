@@ -40,11 +40,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tillroll/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
 
-    Used before a job overwrites a table its own input was read from, and
-    wherever one computed frame feeds several writes.
+    Cuts the lineage, so a job can overwrite a table its input was read
+    from, and one computed frame can feed several writes without being
+    computed again.  Parquet keeps the copy columnar and compact.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
