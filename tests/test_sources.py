@@ -74,6 +74,7 @@ def _write(folder, name, header, rows):
 
 
 def test_csv_read_matches_columns_by_header(spark):
+    # Made-up sales lines for the test, written in three header layouts.
     folder = tempfile.mkdtemp(prefix="run-csv-")
     std = "2020-01-02,001,ALPHA,10,FOOD,11,PRODUCE,1101,P1,110101,S1,POS,A1,Apple,100.5,2,111,80,11,20.5"
     swapped = "2020-05-02,001,ALPHA,10,FOOD,11,PRODUCE,1101,P1,110101,S1,POS,A1,Apple,3,300.25,333,200,33,100.25"
