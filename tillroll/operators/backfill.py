@@ -3,11 +3,11 @@
 Re-aggregating a whole year for every as-of date (what a per-date loop does)
 reads the facts once per date.  Here the facts are read once:
 
-1. **Daily totals.**  Lines are summed by (date, keys), partial-aggregated
-   before the shuffle.  Each line counts towards a current year and a
-   previous year only if its file is one that as-of year reads (a file
-   labelled YY is read for the years 20YY and 20YY+1), so the totals keep
-   one sum per side.
+1. **Daily totals.**  Lines are summed by (date, keys, file-year lag),
+   partial-aggregated before the shuffle.  A line counts towards a current
+   year and a previous year only if its file is one that as-of year reads
+   (a file labelled YY is read for the years 20YY and 20YY+1); the lag
+   between the line's year and its file's label says which.
 2. **Events.**  Each daily total becomes a current-year event at its own date
    and a previous-year event at the first date of the following year whose
    prior day is on or after it (29 February moves to 1 March for YTD and drops
@@ -19,8 +19,9 @@ reads the facts once per date.  Here the facts are read once:
    ``explode(sequence(...))`` emits each output row exactly once; nothing
    joins every fact row to every date.
 
-A window partition holds at most two events per calendar day of one period,
-so a store with a third of all lines is no harder than any other.  The
+A window partition holds at most four events per calendar day of one period
+(current and previous side, two file labels each), so a store with a third
+of all lines is no harder than any other.  The
 shuffle before the window hashes (period, anchor, bucket of the keys); every
 bucket writes its own files, so an as-of date is stored as a few files, not
 one per task.
