@@ -52,8 +52,7 @@ def sales_lines_for(spark: SparkSession, root: str, start, end) -> DataFrame:
     cond = F.lit(False)
     for y in needed_years(start, end):
         cond = cond | sf.is_year_file("file_path", y)
-    paths = [r.file_path for r in listing.where(cond).select("file_path").collect()]
-    sf.require_headers(listing, paths)
+    sf.require_headers(listing.where(cond))
     raw = tables.lines(spark, root, spread_narrow=True)
     ycond = F.lit(False)
     for y in needed_years(start, end):

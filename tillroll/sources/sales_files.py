@@ -104,10 +104,14 @@ def header_report(listing: DataFrame) -> DataFrame:
     )
 
 
-def require_headers(listing: DataFrame, paths: list[str]) -> None:
-    """Fail naming every file among ``paths`` whose header lacks a required column."""
+def require_headers(listing: DataFrame, paths: list[str] | None = None) -> None:
+    """Fail naming every listed file (or file among ``paths``) whose header lacks a required column.
+
+    Only the failing files reach the driver.
+    """
+    chosen = listing if paths is None else listing.where(F.col("file_path").isin(paths))
     bad = (
-        header_report(listing.where(F.col("file_path").isin(paths)))
+        header_report(chosen)
         .where(F.size("missing") > 0)
         .select("file_path", "missing")
         .collect()
