@@ -57,3 +57,14 @@ def test_positions_are_consecutive_across_partitions(spark):
     got = with_position(df, [F.asc_nulls_last("v")])
     want = df.select("v", "n", F.row_number().over(Window.orderBy("v")).cast("bigint").alias("position"))
     assert _same(got.select("v", "n", "position"), want)
+
+
+def test_calendar_with_data_bound_never_counts_backwards(spark, sf0001):
+    from tillroll.plans import calendars
+
+    days = calendars.day_calendar(spark, sf0001, start="2024-02-27", end="2024-03-02").collect()
+    assert [str(r.day) for r in days] == ["2024-02-27", "2024-02-28", "2024-02-29", "2024-03-01", "2024-03-02"]
+    with pytest.raises(Exception, match="after end"):
+        calendars.day_calendar(spark, sf0001, start="2030-01-01").collect()
+    with pytest.raises(ValueError, match="after end"):
+        calendars.month_calendar(spark, sf0001, start="2025-03-01", end="2025-01-01")
