@@ -65,7 +65,7 @@ def files_for_years(listing: DataFrame, years: Iterable[int]) -> list[str]:
     """Paths read for the given years; fails when a year has no file.
 
     The result is a list of names taken from the folder listing, the same
-    metadata Spark's own file index keeps on the driver.
+    metadata Spark's own file index keeps on the Spark driver.
     """
     years = sorted(set(int(y) for y in years))
     cond = F.lit(False)
@@ -107,7 +107,7 @@ def header_report(listing: DataFrame) -> DataFrame:
 def require_headers(listing: DataFrame, paths: list[str] | None = None) -> None:
     """Fail naming every listed file (or file among ``paths``) whose header lacks a required column.
 
-    Only the failing files reach the driver.
+    Only the failing files reach the Spark driver.
     """
     chosen = listing if paths is None else listing.where(F.col("file_path").isin(paths))
     bad = (
