@@ -68,3 +68,24 @@ def test_calendar_with_data_bound_never_counts_backwards(spark, sf0001):
         calendars.day_calendar(spark, sf0001, start="2030-01-01").collect()
     with pytest.raises(ValueError, match="after end"):
         calendars.month_calendar(spark, sf0001, start="2025-03-01", end="2025-01-01")
+
+
+def test_job_fails_naming_a_read_file_with_a_short_header(spark):
+    from tests.helpers import STANDARD_HEADER, lines_frame, listing_frame
+
+    # A made-up data folder: one good export and one whose header lacks profit.
+    folder = tempfile.mkdtemp(prefix="run-folder-")
+    short = STANDARD_HEADER.removesuffix(",profit")
+    listing_frame(spark, [
+        ("sales_article_25_0101_r00.csv", STANDARD_HEADER, "2025-01-02T00:00:00"),
+        ("sales_article_24_0101_r00.csv", short, "2024-01-02T00:00:00"),
+        ("sales_article_21_0101_r00.csv", short, "2021-01-02T00:00:00"),
+    ]).write.parquet(f"{folder}/sales_files.parquet")
+    lines_frame(spark, [
+        {"source_file": "sales_article_25_0101_r00.csv", "tanggal": "2025-01-02", "netsales": "1"},
+    ]).write.parquet(f"{folder}/article_sales.parquet")
+    with pytest.raises(ValueError, match="sales_article_24_0101_r00.csv lacks profit"):
+        jobs.daily_snapshot_job(spark, folder, "2025-01-02", "2025-01-03")
+    # Short headers in years a run does not read (2021, 2024) do not stop it.
+    out = jobs.daily_snapshot_job(spark, folder, "2023-06-01", "2023-06-02")
+    assert out.count() == 0
