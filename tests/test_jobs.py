@@ -89,3 +89,12 @@ def test_job_fails_naming_a_read_file_with_a_short_header(spark):
     # Short headers in years a run does not read (2021, 2024) do not stop it.
     out = jobs.daily_snapshot_job(spark, folder, "2023-06-01", "2023-06-02")
     assert out.count() == 0
+
+
+def test_strict_monthly_report_names_the_month_without_snapshot(spark, sf0001):
+    from tillroll.plans import monthly
+
+    with pytest.raises(ValueError, match="2024-08"):
+        monthly.monthly_report_strict(spark, sf0001, "2024-07", "2024-09")
+    loose = monthly.monthly_report(spark, sf0001, "2024-07", "2024-09")
+    assert {r.month for r in loose.select("month").distinct().collect()} <= {"2024-07", "2024-09"}
