@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import tables
-from tillroll.llm import decontamination, exact, mixing, quality, sharding, tokens, urls
+from tillroll.llm import decontamination, exact, jaccard, mixing, quality, sharding, tokens, urls
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -64,3 +64,8 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         "result.items_sha256",
         decontamination.is_contaminated().alias("contaminated"),
     )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near copies: documents connected by shingle sets that are three quarters alike."""
+    return jaccard.similar_groups(tables.read(spark, root, "documents"))
