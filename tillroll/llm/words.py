@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 U64 = np.uint64
 BLOCK_BYTES = 1 << 20
 _RANDOM = np.random.default_rng(20240229)
-_BYTE_CODE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = U64(0xD6E8FEB86659FD93)
 
@@ -121,7 +121,7 @@ def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     """64-bit hash of each byte slice [start, end); equal bytes hash alike wherever they stand."""
     up, down = _power_table(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * up[: len(data)], out=sums[1:])
+    np.cumsum(BYTE_CODES[data] * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
