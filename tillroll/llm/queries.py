@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import tables
-from tillroll.llm import decontamination, exact, jaccard, mixing, quality, sharding, tokens, urls
+from tillroll.llm import decontamination, exact, jaccard, mixing, quality, repeats, sharding, suffixes, tokens, urls
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -69,3 +69,13 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near copies: documents connected by shingle sets that are three quarters alike."""
     return jaccard.similar_groups(tables.read(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages of 20 words that stand earlier in the corpus."""
+    return repeats.remove_repeated_passages(tables.read(spark, root, "documents")).drop("kept")
+
+
+def known_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the strings of 50 bytes that documents before it have."""
+    return suffixes.remove_known_strings(tables.read(spark, root, "documents")).drop("kept")
