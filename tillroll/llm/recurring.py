@@ -221,7 +221,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     """Documents partitioned by id, with a hash of the text that tells rows of one id apart; a null id comes last."""
     text = F.coalesce("text", F.lit(""))
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    return docs.select(doc.alias("doc"), "doc_id", F.xxhash64(text).alias("text_key"), text.alias("text")).repartition("doc")
+    return docs.select(doc.alias("doc"), F.xxhash64(text).alias("text_key"), text.alias("text")).repartition("doc")
 
 
 def texts_with_spans(docs: DataFrame, windows: Windows, finder: Finder) -> DataFrame:
@@ -238,7 +238,7 @@ def texts_with_spans(docs: DataFrame, windows: Windows, finder: Finder) -> DataF
     sent = texts.join(hints, "doc").select("doc", "text_key", "text", "codes").mapInArrow(_send_pieces(windows, count), parcels.SCHEMA)
     spans = parcels.deliver(sent, count).mapInArrow(_find(finder), SPANS)
     own = spans.groupBy("doc").agg(F.collect_list(F.struct("text_key", "start", "end")).alias("spans"))
-    return texts.join(own, "doc", "left").select("doc_id", "text_key", "text", "spans")
+    return texts.join(own, "doc", "left").select(F.nullif("doc", F.lit(_NO_ID)).alias("doc_id"), "text_key", "text", "spans")
 
 
 def covered(batch: pa.RecordBatch, block: Block, symbols: Symbols) -> np.ndarray:
