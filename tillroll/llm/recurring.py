@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tillroll.llm import parcels
 from tillroll.llm.words import BYTE_CODES, NOT_BLANK, U64, Block, blocks, mix, ranges, slice_hashes, sliding_min, split, window_hashes, within_rows
 
-SENT_TOGETHER = 2_000_000
-SLICE_BYTES = 1 << 21
+SENT_TOGETHER = 1_000_000
+SLICE_BYTES = 1 << 19
+PIECE_BYTES = 1 << 22
 _NO_ID = (1 << 63) - 1
 _SEVERAL = -(1 << 63)
 SPANS = "doc long, text_key long, start long, end long"
@@ -145,13 +146,24 @@ def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _send_pieces(windows: Windows, count: int):
     """Send the text around recurring minimisers; of equal pieces in a block only the first has to travel."""
 
+    def flush(parts) -> Iterator[pa.RecordBatch]:
+        if not parts:
+            return
+        code, doc, key, start, length, settled, size, data = (np.concatenate(x) for x in zip(*parts, strict=True))
+        receiver = np.where(settled, _any_receiver(doc, count), code >> 40).astype(np.int32)
+        order = np.argsort(receiver, kind="stable")
+        offsets = np.cumsum(size) - size
+        text = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(order), [None, pa.py_buffer(np.r_[0, np.cumsum(size[order])]), pa.py_buffer(data[ranges(offsets[order], size[order])])])
+        table = pa.table({"code": code[order], "doc": doc[order], "text_key": key[order], "start": start[order], "length": length[order], "settled": settled[order], "piece": text})
+        yield from parcels.pack(table, receiver[order])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             ids, keys, hints = batch.column("doc").to_numpy(), batch.column("text_key").to_numpy(), batch.column("codes")
             hint_first, hint_codes = hints.offsets.to_numpy(), hints.values.to_numpy()
-            parts = []
+            parts, held = [], 0
             for block in blocks(batch.column("text")):
                 symbols = windows.symbols(block)
                 _, at, least = _least(symbols, windows)
@@ -176,15 +188,11 @@ def _send_pieces(windows: Windows, count: int):
                 settled[order] = later
                 size = np.where(settled, 0, high - low)
                 parts.append((code, doc, keys[block.first + row], start - symbols.first[row], end - start, settled, size, symbols.data[ranges(low, size)]))
-            if not parts:
-                continue
-            code, doc, key, start, length, settled, size, data = (np.concatenate(x) for x in zip(*parts, strict=True))
-            receiver = np.where(settled, _any_receiver(doc, count), code >> 40).astype(np.int32)
-            order = np.argsort(receiver, kind="stable")
-            offsets = np.cumsum(size) - size
-            text = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(order), [None, pa.py_buffer(np.r_[0, np.cumsum(size[order])]), pa.py_buffer(data[ranges(offsets[order], size[order])])])
-            table = pa.table({"code": code[order], "doc": doc[order], "text_key": key[order], "start": start[order], "length": length[order], "settled": settled[order], "piece": text})
-            yield from parcels.pack(table, receiver[order])
+                held += len(parts[-1][-1])
+                if held > PIECE_BYTES:
+                    yield from flush(parts)
+                    parts, held = [], 0
+            yield from flush(parts)
 
     return run
 
