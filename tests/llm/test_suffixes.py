@@ -49,14 +49,18 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     assert result(docs.limit(0)) == []
 
 
+def test_long_texts_of_one_repeated_word(spark):
+    docs = [(1, "word " * 3000), (2, "a " + "word " * 2500 + "b"), (3, "word " * 40 + "x" + "word " * 900)]
+    assert set(result(frame(spark, docs))) == brute_force(docs)
+
+
 def test_maximal_repeats_of_random_strings():
     """Each repeat is a string whose places cannot all be extended, with every place of it."""
     draw = random.Random(3)
     for _ in range(200):
         text = bytes(draw.choice(b"ab") for _ in range(draw.randint(2, 30)))
-        suffixes = [text[i:] for i in range(len(text))]
         before = [256, *text[:-1]]
-        order, repeats = maximal_repeats(suffixes, before, 2)
+        order, repeats = maximal_repeats(text, list(range(len(text))), [len(text)] * len(text), before, 2)
         found = {(text[order[r.low] : order[r.low] + r.length], tuple(sorted(order[r.low : r.high]))) for r in repeats}
         expected = set()
         for string in {text[a:b] for a in range(len(text)) for b in range(a + 2, len(text) + 1)}:

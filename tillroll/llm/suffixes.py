@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cmp_to_key
 from typing import NamedTuple
 
 import numpy as np
@@ -25,29 +26,41 @@ class Repeat(NamedTuple):
     high: int
 
 
-def common_prefix(a: bytes, b: bytes) -> int:
-    """Length of the longest common prefix."""
-    low, high = 0, min(len(a), len(b))
-    while low < high:
-        middle = (low + high + 1) // 2
-        if a[low:middle] == b[low:middle]:
-            low = middle
+def common_prefix(text: bytes, a: int, b: int, most: int) -> int:
+    """Length of the longest common prefix, up to ``most``, of what starts at ``a`` and at ``b``."""
+    done, step = 0, 64
+    while done < most:
+        size = min(step, most - done)
+        if text[a + done : a + done + size] == text[b + done : b + done + size]:
+            done, step = done + size, 2 * step
+        elif size == 1:
+            break
         else:
-            high = middle - 1
-    return low
+            step = size // 2
+    return done
 
 
-def maximal_repeats(suffixes: list[bytes], before: list[int], least: int) -> tuple[list[int], list[Repeat]]:
-    """The suffix array of ``suffixes`` and all maximal repeats of ``least`` bytes or more.
+def maximal_repeats(text: bytes, starts: list[int], ends: list[int], before: list[int], least: int) -> tuple[list[int], list[Repeat]]:
+    """The suffix array of the suffixes from ``starts`` to ``ends`` of ``text``, and all maximal repeats of ``least`` bytes or more.
 
     ``before`` holds the byte left of each suffix, or 256 at the edge of a
     piece.  Neighbours' common prefixes are scanned with a stack, which gives
     every interval of suffixes with a longer prefix in common than with the
     ones around them.  An interval counts if the bytes to its left differ, or
-    one of them is an edge; the longest intervals come first.
+    one of them is an edge.  An interval comes before those that contain it.
     """
-    order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
-    prefixes = [common_prefix(suffixes[a], suffixes[b]) for a, b in zip(order, order[1:], strict=False)]
+
+    def prefix(i: int, j: int) -> int:
+        return common_prefix(text, starts[i], starts[j], min(ends[i] - starts[i], ends[j] - starts[j]))
+
+    def compare(i: int, j: int) -> int:
+        n = prefix(i, j)
+        if starts[i] + n == ends[i] or starts[j] + n == ends[j]:
+            return ends[i] - starts[i] - (ends[j] - starts[j])
+        return text[starts[i] + n] - text[starts[j] + n]
+
+    order = sorted(range(len(starts)), key=cmp_to_key(compare))
+    prefixes = [prefix(i, j) for i, j in zip(order, order[1:], strict=False)]
     repeats: list[Repeat] = []
     stack: list[tuple[int, int, frozenset[int]]] = []
     for i, length in enumerate([*prefixes, -1]):
@@ -99,14 +112,17 @@ def known_strings(size: int):
             found_piece.append(piece[member])
             found_start.append((at - first[piece])[member])
             found_end.append((at - first[piece] + rest)[member])
+        text = data.tobytes()
         for g in groups[~alike].tolist():
             own = slice(bounds[g], bounds[g + 1])
-            suffixes = [data[a : a + n].tobytes() for a, n in zip(at[own].tolist(), rest[own].tolist(), strict=True)]
-            ranked, repeats = maximal_repeats(suffixes, left[own].tolist(), size)
-            ranked = np.array(ranked) + bounds[g]
+            ranked, repeats = maximal_repeats(text, at[own].tolist(), (at + rest)[own].tolist(), left[own].tolist(), size)
+            ranked, told = np.array(ranked) + bounds[g], np.zeros(len(ranked), bool)
             for length, low, high in repeats:
                 places = ranked[low:high]
-                places = places[doc[places] > doc[places].min()]
+                # A place that a longer repeat has covered needs no shorter one.
+                new = (doc[places] > doc[places].min()) & ~told[low:high]
+                told[low:high] |= new
+                places = places[new]
                 found_piece.append(piece[places])
                 found_start.append(at[places] - first[piece[places]])
                 found_end.append(at[places] - first[piece[places]] + length)
