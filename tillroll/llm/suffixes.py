@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tillroll.llm.recurring import Pieces, Windows, bytes_of, covered, texts_with_spans
 from tillroll.llm.words import BYTE_CODES, blocks, slice_hashes, window_hashes, within_rows
 
-ANCHOR = 12
+ANCHOR = 20
 _EDGE = 256
 
 
