@@ -28,8 +28,7 @@ def test_backfill_scans_once_whatever_the_range(spark, sf001):
     long = _plan(C.period_backfill(spark, sf001, "2024-01-01", "2025-06-30"))
     for plan in (short, long):
         assert _count(plan, r"FileScan parquet") == 1
-        # Two hash shuffles (daily totals, running window), whatever the range;
-        # a narrow scan may add one round-robin spread before them.
+        # Two hash shuffles (daily totals, running window), whatever the range.
         assert _count(plan, r"Exchange hashpartitioning") == 2
         assert _count(plan, r"Exchange ") - _count(plan, r"Exchange hashpartitioning") == _count(plan, r"Exchange RoundRobinPartitioning")
     assert "Generate explode(sequence" in long

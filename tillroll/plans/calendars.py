@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import tables
-from tillroll.functions.dates import as_date, as_month, check_range, two_digit_year, utc_date
+from tillroll.functions.dates import as_date, as_month, check_range, parse_sales_date, two_digit_year, utc_date
 from tillroll.functions.names import month_text, parsed_as_of, parsed_period, snapshot_name
 from tillroll.plans import sql_parts as sql
-from tillroll.plans.comparisons import dated_lines
-from tillroll.schema import PERIODS, SALES_DATE
+from tillroll.schema import PERIODS
 
 
 def _checked_sequence(lo: Column, hi: Column, step: str) -> Column:
@@ -34,9 +33,9 @@ def days_between(spark: SparkSession, start, end, name: str = "day") -> DataFram
 
 
 def _sales_day_bounds(spark: SparkSession, root: str, start, end) -> DataFrame:
-    """One row (lo, hi): given bounds, missing ones from the data's dated lines."""
-    lines = dated_lines(spark, root)
-    agg = lines.agg(F.min(SALES_DATE).alias("lo"), F.max(SALES_DATE).alias("hi"))
+    """One row (lo, hi): given bounds, missing ones from the dates of all landed lines, archived ones included."""
+    day = parse_sales_date("tanggal")
+    agg = tables.lines(spark, root).agg(F.min(day).alias("lo"), F.max(day).alias("hi"))
     lo = F.lit(as_date(start)) if start is not None else F.col("lo")
     hi = F.lit(as_date(end)) if end is not None else F.col("hi")
     return agg.select(lo.alias("lo"), hi.alias("hi"))
@@ -97,7 +96,8 @@ def month_calendar(spark: SparkSession, root: str, start=None, end=None) -> Data
     agg = mtd.where(F.col("period") == "mtd").agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi"))
     lo = F.lit(as_date(start)) if start is not None else F.col("lo")
     hi = F.lit(as_date(end)) if end is not None else F.col("hi")
-    seq = _checked_sequence(F.trunc(lo, "month"), F.trunc(hi, "month"), "month")
+    # The dates themselves are compared, so a start after the end fails within one month too.
+    seq = F.when(lo > hi, _checked_sequence(lo, hi, "month")).otherwise(_checked_sequence(F.trunc(lo, "month"), F.trunc(hi, "month"), "month"))
     starts = agg.select(F.explode(seq).alias("month_start"))
     return starts.select("month_start", month_text("month_start").alias("month"))
 
@@ -115,7 +115,7 @@ def run_defaults(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB) at the default parameters.
 
-_SPAN = f"(SELECT min(t) AS lo, max(t) AS hi FROM ({sql.typed_lines()}) WHERE t IS NOT NULL)"
+_SPAN = f"(SELECT min(t) AS lo, max(t) AS hi FROM ({sql.typed_lines('true')}) WHERE t IS NOT NULL)"
 
 _SPAN_DAYS = f"SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS as_of FROM {_SPAN}"
 

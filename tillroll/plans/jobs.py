@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll import tables
 from tillroll.functions.dates import as_date, as_month, check_range
+from tillroll.functions.names import parsed_as_of
 from tillroll.operators import monthly as M
 from tillroll.operators.backfill import backfill, needed_years
 from tillroll.plans import monthly as monthly_sql
@@ -53,7 +54,7 @@ def sales_lines_for(spark: SparkSession, root: str, start, end) -> DataFrame:
     for y in needed_years(start, end):
         cond = cond | sf.is_year_file("file_path", y)
     sf.require_headers(listing.where(cond))
-    raw = tables.lines(spark, root, spread_narrow=True)
+    raw = tables.lines(spark, root)
     ycond = F.lit(False)
     for y in needed_years(start, end):
         ycond = ycond | sf.is_year_file(SOURCE_FILE, y)
@@ -110,6 +111,7 @@ def write_monthly(store: MonthlyStore, listing: DataFrame, rows: DataFrame, firs
     store.write(report, chosen.select("month"))
     lo, hi = as_month(first).strftime("%Y-%m"), as_month(last).strftime("%Y-%m")
     stored = store.rows().where(F.col("month").between(lo, hi))
+    stored = stored.join(F.broadcast(chosen.select("month")), "month", "left_semi")
     return stored.select("month", *KEYS, "qty_prev", "qty_cur", "netsales_prev", "netsales_cur", "profit_prev", "profit_cur", "month_name")
 
 
@@ -141,7 +143,8 @@ def sales_to_monthly_job(
     lo, hi = check_range(start, end)
     snap = snapshot_store(spark, snapshots)
     write_snapshots(snap, sales_lines_for(spark, root, lo, hi), lo, hi)
-    return write_monthly(monthly_store(spark, reports), snap.listing(), snap.file_rows(), lo, hi)
+    in_range = snap.listing().where(parsed_as_of("file_name").between(F.lit(lo), F.lit(hi)))
+    return write_monthly(monthly_store(spark, reports), in_range, snap.file_rows(), lo, hi)
 
 
 def monthly_sink(spark: SparkSession, root: str, first="2024-01", last="2025-06", store: str | None = None) -> DataFrame:
@@ -150,13 +153,16 @@ def monthly_sink(spark: SparkSession, root: str, first="2024-01", last="2025-06"
     listing, rows = tables.snapshot_files(spark, root), tables.snapshot_rows(spark, root)
     write_monthly(st, listing, rows, first, last)
     lo, hi = as_month(first).strftime("%Y-%m"), as_month(last).strftime("%Y-%m")
-    return st.counts().where(F.col("month").between(lo, hi)).select("month", "n_rows")
+    written = M.latest_per_month(M.mtd_listing(listing, first, last)).select("month")
+    return st.counts().where(F.col("month").between(lo, hi)).join(F.broadcast(written), "month", "left_semi").select("month", "n_rows")
 
 
 def adopted_store(spark: SparkSession, root: str, store: str | None = None) -> SnapshotStore:
-    """A snapshot store holding the snapshots of the data folder's export."""
+    """A snapshot store to which the data folder's export adds the snapshots it lacks; those it has stay as they are."""
     st = snapshot_store(spark, store)
-    st.fill_from_files(tables.snapshot_files(spark, root), tables.snapshot_rows(spark, root))
+    missing = materialize(tables.snapshot_files(spark, root).join(st.listing(), "file_name", "left_anti"))
+    rows = tables.snapshot_rows(spark, root).join(missing, "file_name", "left_semi")
+    st.fill_from_files(missing, rows)
     return st
 
 

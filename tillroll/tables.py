@@ -23,24 +23,9 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer input splits than cores over all cores.
-
-    A landed table written as one large row group reads in a single task,
-    which then parses and pre-aggregates every line alone.  Such a scan is
-    dealt round-robin over the cores first; a scan with enough splits, as
-    any large table has, is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def lines(spark: SparkSession, root: str, spread_narrow: bool = False) -> DataFrame:
-    """Landed sales lines; with ``spread_narrow`` a narrow scan is spread first."""
-    df = read(spark, root, LINES)
-    return spread(df) if spread_narrow else df
+def lines(spark: SparkSession, root: str) -> DataFrame:
+    """Landed sales lines."""
+    return read(spark, root, LINES)
 
 
 def files(spark: SparkSession, root: str) -> DataFrame:
