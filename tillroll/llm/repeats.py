@@ -82,5 +82,5 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
     pieces within a task are settled there, so a passage that every document
     quotes travels about once per task.
     """
-    found = texts_with_spans(docs, Windows(words_of, size, ANCHOR, across=False), later_windows(size))
+    found = texts_with_spans(docs, Windows(words_of, size, min(ANCHOR, size), across=False), later_windows(size))
     return found.mapInArrow(_cut_words, "doc_id long, n_words long, n_removed long, kept string, kept_sha256 string")

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillroll.llm.recurring import Pieces, Windows, bytes_of, covered, texts_with_spans
-from tillroll.llm.words import BYTE_CODES, blocks, slice_hashes, window_hashes, within_rows
+from tillroll.llm.words import BYTE_CODES, blocks, ranges, slice_hashes, window_hashes, within_rows
 
 ANCHOR = 20
 _EDGE = 256
@@ -98,35 +98,40 @@ def known_strings(size: int):
         across = np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)
         highest = np.maximum.reduceat(left, starts)
         groups = np.flatnonzero(across & ((np.minimum.reduceat(left, starts) < highest) | (highest == _EDGE)))
+        if not len(groups):
+            return none, none, none
         bounds = np.r_[starts, len(at)]
-        found_piece, found_start, found_end = [none], [none], [none]
-        rest = first[piece + 1] - at
-        whole = slice_hashes(data, at, at + rest)
-        alike = (np.minimum.reduceat(whole, starts) == np.maximum.reduceat(whole, starts))[groups]
-        # Suffixes that are equal to their ends are a single repeat.
-        same = groups[alike]
-        member = np.concatenate([none, *(np.arange(bounds[g], bounds[g + 1]) for g in same.tolist())]) if len(same) else none
-        if len(member):
-            least = np.repeat(np.minimum.reduceat(doc, starts)[same], bounds[same + 1] - bounds[same])
-            member = member[doc[member] > least]
-            found_piece.append(piece[member])
-            found_start.append((at - first[piece])[member])
-            found_end.append((at - first[piece] + rest)[member])
+        sizes = bounds[groups + 1] - bounds[groups]
+        member, group = ranges(bounds[groups], sizes), np.repeat(groups, sizes)
+        at, piece, doc, left = at[member], piece[member], doc[member], left[member]
+        end = first[piece + 1]
+        whole = slice_hashes(data, at, end)
+        order = np.lexsort((whole, group))
+        at, piece, doc, left, end, whole, group = (x[order] for x in (at, piece, doc, left, end, whole, group))
+        # Suffixes that are equal to their ends are one leaf of the tree; its first document stands for it further up.
+        leaf = np.flatnonzero(np.r_[True, (group[1:] != group[:-1]) | (whole[1:] != whole[:-1])])
+        members = np.diff(np.r_[leaf, len(at)])
+        known = doc > np.repeat(np.minimum.reduceat(doc, leaf), members)
+        left = np.where(np.repeat(np.minimum.reduceat(left, leaf) < np.maximum.reduceat(left, leaf), members), _EDGE, left)
+        found_piece, found_start, found_end = [piece[known]], [at[known]], [end[known]]
+        at, piece, doc, left, end, group = (x[~known] for x in (at, piece, doc, left, end, group))
+        starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+        bounds, several = np.r_[starts, len(at)], np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)
         text = data.tobytes()
-        for g in groups[~alike].tolist():
+        for g in np.flatnonzero(several).tolist():
             own = slice(bounds[g], bounds[g + 1])
-            ranked, repeats = maximal_repeats(text, at[own].tolist(), (at + rest)[own].tolist(), left[own].tolist(), size)
+            ranked, repeats = maximal_repeats(text, at[own].tolist(), end[own].tolist(), left[own].tolist(), size)
             ranked, told = np.array(ranked) + bounds[g], np.zeros(len(ranked), bool)
             for length, low, high in repeats:
                 places = ranked[low:high]
                 # A place that a longer repeat has covered needs no shorter one.
                 new = (doc[places] > doc[places].min()) & ~told[low:high]
                 told[low:high] |= new
-                places = places[new]
-                found_piece.append(piece[places])
-                found_start.append(at[places] - first[piece[places]])
-                found_end.append(at[places] - first[piece[places]] + length)
-        return np.concatenate(found_piece), np.concatenate(found_start), np.concatenate(found_end)
+                found_piece.append(piece[places[new]])
+                found_start.append(at[places[new]])
+                found_end.append(at[places[new]] + length)
+        piece = np.concatenate(found_piece)
+        return piece, np.concatenate(found_start) - first[piece], np.concatenate(found_end) - first[piece]
 
     return find
 
@@ -169,5 +174,5 @@ def remove_known_strings(docs: DataFrame, size: int = 50) -> DataFrame:
     repeat an id count as one document, and null ids come last.  Other
     columns of ``docs`` are not read.
     """
-    found = texts_with_spans(docs, Windows(bytes_of, size, ANCHOR, across=True), known_strings(size))
+    found = texts_with_spans(docs, Windows(bytes_of, size, min(ANCHOR, size), across=True), known_strings(size))
     return found.mapInArrow(_cut_bytes, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
