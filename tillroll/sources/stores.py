@@ -21,10 +21,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tillroll.functions.names import monthly_name, parsed_as_of, parsed_period, snapshot_name
 from tillroll.schema import KEYS, MONTHLY_MEASURES, SNAPSHOT_MEASURES, SUM_TYPE, monthly_columns
+from tillroll.storage import read_or_empty
 
 PLACEHOLDER = "placeholder"
 
@@ -57,10 +57,7 @@ class PartitionedStore:
         self.schema = T.StructType(fields + self.units)
 
     def _table(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.root)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
+        return read_or_empty(self.spark, self.root, self.schema)
 
     def rows(self) -> DataFrame:
         """Stored rows with their unit columns; placeholders removed."""

@@ -1,14 +1,14 @@
 """YTD and MTD snapshots of a date range kept current while sales files stream in.
 
 The stream maintains labelled daily totals (see
-:mod:`tillroll.streaming.daily_totals`).  After each micro-batch merges its
-changed totals, the (period, as_of) pairs of the range those totals fall
+:mod:`tillroll.streaming.daily_totals`).  After each micro-batch has stored its
+totals, the (period, as_of) pairs of the range those totals fall
 into are restated from the whole totals table and written to the snapshot
 store, replacing the earlier content of exactly those snapshots.  A line
 dated t reaches the current side of every as-of date from t to the end of
 its period, and the previous side of the same span one year later, so a
-late line restates only the dates it enters.  The first batch writes every
-snapshot of the range, empty ones included.
+late line restates only the dates it enters.  Snapshots of the range that the
+store still lacks are written too, empty ones included.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import check_range, is_leap_day, next_year_position, period_end
 from tillroll.operators.backfill import backfill
+from tillroll.plans.comparisons import as_of_calendar
 from tillroll.schema import PERIODS, SALES_DATE
 from tillroll.sources.stores import SnapshotStore
 from tillroll.storage import materialize
@@ -55,11 +56,6 @@ def touched_pairs(changed: DataFrame, lo: _dt.date, hi: _dt.date) -> DataFrame:
     return out.select("period", F.explode(F.sequence("_lo", "_hi")).alias("as_of")).distinct()
 
 
-def all_pairs(spark, lo: _dt.date, hi: _dt.date) -> DataFrame:
-    days = spark.range((hi - lo).days + 1).select(F.date_add(F.lit(lo), F.col("id").cast("int")).alias("as_of"))
-    return days.select(F.explode(F.array(*[F.lit(p) for p in PERIODS])).alias("period"), "as_of")
-
-
 def run_refresh(
     lines_stream: DataFrame,
     totals: DailyTotalsTable,
@@ -68,22 +64,18 @@ def run_refresh(
     start,
     end,
     available_now: bool = True,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the stream that keeps the snapshots of [start, end] in ``store`` current."""
     lo, hi = check_range(start, end)
     spark = lines_stream.sparkSession
 
     def restate(changed: DataFrame, batch_id: int) -> None:
-        first = store.units_listed().limit(1).count() == 0
-        pairs = all_pairs(spark, lo, hi) if first else touched_pairs(changed, lo, hi)
-        pairs = materialize(pairs)
+        unwritten = as_of_calendar(spark, lo, hi).join(store.units_listed(), ["period", "as_of"], "left_anti")
+        pairs = materialize(touched_pairs(changed, lo, hi).unionByName(unwritten).distinct())
         span = pairs.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
         if span.lo is None:
             return
         rows = backfill(totals.as_lines(), span.lo, span.hi)
         store.write(rows.join(F.broadcast(pairs), ["period", "as_of"], "left_semi"), pairs)
 
-    return run(
-        lines_stream, totals, checkpoint, on_batch=restate, available_now=available_now, state_partitions=state_partitions
-    )
+    return run(lines_stream, totals, checkpoint, on_batch=restate, available_now=available_now)

@@ -3,6 +3,7 @@
 A data folder holds one Parquet table per name: ``article_sales`` (landed
 sales lines, all text, with their ``source_file``), ``sales_files`` (the
 listing of delivered files with their header lines and delivery times),
+``sales_csv`` (the delivered files with their whole text),
 ``snapshot_files`` and ``snapshot_rows`` (an exported snapshot folder:
 listing and rows), and ``month_names`` (month labels per language).
 """
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LINES = "article_sales"
 FILES = "sales_files"
+CSV_FILES = "sales_csv"
 SNAPSHOT_FILES = "snapshot_files"
 SNAPSHOT_ROWS = "snapshot_rows"
 MONTH_NAMES = "month_names"
@@ -32,6 +34,11 @@ def files(spark: SparkSession, root: str) -> DataFrame:
     return read(spark, root, FILES)
 
 
+def csv_files(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered CSV exports: file_path and content."""
+    return read(spark, root, CSV_FILES)
+
+
 def snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     return read(spark, root, SNAPSHOT_FILES)
 
