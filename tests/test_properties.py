@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import lines_frame
-from tillroll.operators.backfill import backfill
+from tillroll.operators.backfill import backfill, daily_side_totals, labelled_lines
 from tillroll.operators.compare import period_comparison
 from tillroll.schema import KEYS, SNAPSHOT_MEASURES
 from tillroll.sources.sales_files import typed
@@ -85,3 +86,35 @@ def test_result_does_not_depend_on_partitioning(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     keys = ["period", "as_of", *KEYS]
     assert a.groupBy(*keys).count().where("count > 1").count() == 0
+
+
+@pytest.mark.parametrize(
+    ("start", "end"),
+    [
+        ("2024-02-29", "2024-03-01"),
+        ("2025-02-27", "2025-03-02"),
+        ("2025-03-01", "2025-03-01"),
+        ("2024-12-30", "2025-01-02"),
+        ("2024-02-10", "2025-03-05"),
+    ],
+)
+def test_opening_balances_at_leap_days_and_across_new_year(spark, start, end):
+    first = dt.date(2023, 1, 1)
+    rows = [(first + dt.timedelta(days=i), "001", None, str(i + 1), 0) for i in range(820)]
+    lines = _frame(spark, rows).cache()
+    bf = backfill(lines, start, end).cache()
+    for day in {start, end, "2025-01-01", "2025-02-28"}:
+        if start <= day <= end:
+            d = dt.date.fromisoformat(day)
+            for period in ("ytd", "mtd"):
+                got = bf.where((F.col("period") == period) & (F.col("as_of") == d))
+                assert _rows(got) == _rows(period_comparison(_files_of(lines, d), d, period)), (period, d)
+
+
+def test_a_short_range_keeps_few_rows_per_group(spark):
+    first = dt.date(2024, 1, 1)
+    lines = labelled_lines(_frame(spark, [(first + dt.timedelta(days=i), "001", None, "1", 0) for i in range(500)]))
+    lo, hi = dt.date(2025, 3, 11), dt.date(2025, 3, 15)
+    # Five days of each year, and for each year the days of March before them and the months before March.
+    assert daily_side_totals(lines, lo, hi).count() == 2 * (5 + 2)
+    assert daily_side_totals(lines, lo, hi, periods=("mtd",)).count() == 2 * (5 + 1)

@@ -4,7 +4,9 @@ Re-aggregating a whole year for every as-of date (what a per-date loop does)
 reads the facts once per date.  Here the facts are read once:
 
 1. **Daily totals.**  Lines are summed by (date, keys, file-year lag),
-   partial-aggregated before the shuffle.  A line counts towards a current
+   partial-aggregated before the shuffle.  Days before the range are summed
+   into opening balances, and days that no window holds are not read on, so a
+   five-day run shuffles a handful of rows per group.  A line counts towards a current
    year and a previous year only if its file is one that as-of year reads
    (a file labelled YY is read for the years 20YY and 20YY+1); the lag
    between the line's year and its file's label says which.
@@ -51,9 +53,33 @@ def needed_years(start, end) -> list[int]:
     return list(range(lo.year - 1, hi.year + 1))
 
 
-def _first_needed_day(start: _dt.date) -> _dt.date:
-    """Earliest sales date any window of an as-of date >= start can hold."""
-    return _dt.date(start.year - 1, 1, 1)
+def _prior(day: _dt.date) -> _dt.date:
+    """The same day one year earlier; 29 February becomes 28 February."""
+    return day.replace(year=day.year - 1, day=28) if (day.month, day.day) == (2, 29) else day.replace(year=day.year - 1)
+
+
+def counted_day(t: Column, lo: _dt.date, hi: _dt.date, periods: Sequence[str]) -> Column:
+    """The day a sale on ``t`` is summed under for the as-of dates of [lo, hi], NULL when none of them reads it.
+
+    Days on which some as-of date's window ends keep their own date.  Days
+    before them are always read together, so each stretch of them is summed
+    under its last day: an opening balance per month to date and, for YTD,
+    one for the months before.  A day that opens one year but ends windows
+    of the next (a range across New Year) keeps its own date.
+    """
+    day = _dt.timedelta(days=1)
+    before = lo - day
+    ends = t.between(F.lit(_prior(before) + day), F.lit(_prior(hi))) | t.between(F.lit(lo), F.lit(hi))
+    out = F.when(ends, t)
+    for year, last in ((lo.year - 1, _prior(before)), (lo.year, before)):
+        month = _dt.date(year, lo.month, 1)
+        stretches = [(month, last)]
+        if "ytd" in periods:
+            stretches.append((_dt.date(year, 1, 1), month - day))
+        for first, end in stretches:
+            if first <= end:
+                out = out.when(t.between(F.lit(first), F.lit(end)), F.lit(end))
+    return out
 
 
 def labelled_lines(lines: DataFrame, source_col: str = "source_file") -> DataFrame:
@@ -71,11 +97,12 @@ def daily_side_totals(
     lines: DataFrame,
     lo: _dt.date,
     hi: _dt.date,
+    periods: Sequence[str] = PERIODS,
     keys: Sequence[str] = KEYS,
     measures: Sequence[str] = MEASURES,
     date_col: str = SALES_DATE,
 ) -> DataFrame:
-    """Per (date, keys, lag): sums and line count of dated, labelled lines.
+    """Per (counted day, keys, lag): sums and line count of the lines that as-of dates of [lo, hi] read.
 
     ``lines`` are typed lines with ``_label``.  The lag (y - L) mod 100 of a
     line dated in year y from a file labelled L decides its use: it counts for
@@ -86,10 +113,10 @@ def daily_side_totals(
     t = F.col(date_col)
     lag = F.pmod(F.year(t) - F.col("_label"), F.lit(100))
     return (
-        lines.where(t.between(F.lit(lo), F.lit(hi)) & F.col("_label").isNotNull())
-        .withColumn("_lag", lag)
-        .where(F.col("_lag").isin(0, 1, 99))
-        .groupBy(t.alias(date_col), *keys, "_lag")
+        lines.withColumn("_lag", lag)
+        .withColumn(date_col, counted_day(t, lo, hi, periods))
+        .where(F.col(date_col).isNotNull() & F.col("_lag").isin(0, 1, 99))
+        .groupBy(date_col, *keys, "_lag")
         .agg(*[F.sum(m).alias(m) for m in measures], F.count(F.lit(1)).alias("_n"))
     )
 
@@ -169,7 +196,7 @@ def backfill(
     share = max(1, width // len(periods))
     buckets = {p: max(1, share // _anchor_count(lo, hi, p)) for p in periods}
 
-    daily = daily_side_totals(labelled_lines(lines), _first_needed_day(lo), hi, keys, measures, date_col)
+    daily = daily_side_totals(labelled_lines(lines), lo, hi, periods, keys, measures, date_col)
     events = _events(daily, periods, keys, measures, date_col)
 
     first_anchor = {p: (lo.replace(month=1, day=1) if p == "ytd" else lo.replace(day=1)) for p in periods}
