@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from tests.helpers import STANDARD_HEADER, lines_frame, listing_frame, measure_cols
 from tillroll.plans import calendars, jobs
+from tillroll.plans.snapshots import affected
 from tillroll.schema import KEYS
+from tillroll.sources.sales_files import typed
 from tillroll.streaming.daily_totals import labelled_daily_totals
 
 
@@ -48,3 +51,30 @@ def test_month_calendar_refuses_a_start_after_the_end_of_its_month(spark, sf0001
 def test_streamed_totals_keep_files_without_a_year_label(spark):
     lines = made_up_lines(spark, [("sales_article_final.csv", "2024-01-02")])
     assert labelled_daily_totals(lines).count() == 1
+
+
+def test_late_files_that_cancel_out_change_no_snapshot(spark):
+    keys = {k: "1" for k in KEYS}
+    late = "sales_article_24_0201_r01.csv"
+    lines = typed(
+        lines_frame(spark, [
+            keys | {"source_file": "sales_article_24_0101_r01.csv", "tanggal": "2024-01-02"} | measure_cols("5"),
+            keys | {"source_file": late, "tanggal": "2024-01-03"} | measure_cols("2"),
+            keys | {"source_file": late, "tanggal": "2024-01-03"} | measure_cols("-2"),
+            keys | {"source_file": late, "tanggal": "2024-01-05", "system": None} | measure_cols("1"),
+        ])
+    )
+    listing = listing_frame(spark, [
+        ("sales_article_24_0101_r01.csv", STANDARD_HEADER, "2024-01-03T00:00:00"),
+        (late, STANDARD_HEADER, "2024-02-02T00:00:00"),
+    ])
+    pairs = affected(lines, listing, "2024-01-02", "2024-01-06", "2024-01-31T00:00:00+00:00").collect()
+    # The third of January nets to nothing; the group without a channel appears on the fifth.
+    assert sorted((p.period, p.as_of.day) for p in pairs) == [("mtd", 5), ("mtd", 6), ("ytd", 5), ("ytd", 6)]
+
+
+def test_nothing_is_computed_when_no_snapshot_is_missing(spark, sf0001, tmp_path):
+    store = str(tmp_path / "store")
+    first = jobs.backfill_resume_job(spark, sf0001, "2024-08-01", "2024-08-03", store)
+    assert first.select("as_of").distinct().count() == 3
+    assert jobs.backfill_resume_job(spark, sf0001, "2024-08-01", "2024-08-03", store).count() == 0

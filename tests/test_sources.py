@@ -50,7 +50,7 @@ def test_header_report(spark, listing):
 def test_header_check_names_bad_file(spark):
     bad = listing_frame(spark, [("sales_article_21_0101_r00.csv", "tanggal,store_code", "2021-01-02T00:00:00")])
     with pytest.raises(ValueError, match="sales_article_21_0101_r00.csv lacks store_desc"):
-        sf.require_headers(bad, ["sales_article_21_0101_r00.csv"])
+        sf.require_headers(bad)
 
 
 def test_scan_registers_view(spark, listing):
@@ -101,3 +101,12 @@ def test_union_by_name_nulls_note_of_files_without_it(spark, listing):
     ])
     got = {r.source_file: r.note for r in sf.union_years(lines, listing, [2019, 2020]).collect()}
     assert got == {"sales_article_20_0101_r00.csv": None, "sales_article_20_0301_r00.csv": "kept", "sales_article_19_0101_r00.csv": None}
+
+
+def test_plan_of_a_scan_names_no_file(spark):
+    name = "sales_article_21_{:04d}_r00.csv"
+    files = listing_frame(spark, [(name.format(i), STANDARD_HEADER, "2021-01-02T00:00:00") for i in range(300)])
+    lines = lines_frame(spark, [{"source_file": name.format(7)}, {"source_file": "sales_article_21_9999_r00.csv"}])
+    df = sf.scan(lines, files, [2021], check_headers=True)
+    assert [r.source_file for r in df.collect()] == [name.format(7)]
+    assert len(df._jdf.queryExecution().toString()) < 20_000

@@ -41,10 +41,6 @@ def year_start(c) -> Column:
     return F.trunc(_col(c), "year")
 
 
-def month_start(c) -> Column:
-    return F.trunc(_col(c), "month")
-
-
 def period_end(c, period: str) -> Column:
     """Last day of the year (ytd) or month (mtd) containing the date."""
     if period == "ytd":

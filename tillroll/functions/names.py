@@ -40,11 +40,6 @@ def snapshot_name(period, as_of) -> Column:
     )
 
 
-def monthly_name(month) -> Column:
-    """sales-month-<yyyy-MM>.RDS"""
-    return F.concat(F.lit("sales-month-"), _col(month), F.lit(".RDS"))
-
-
 def parsed_period(name) -> Column:
     """'ytd' or 'mtd' when the name is a well-formed snapshot name, else NULL."""
     name = _col(name)

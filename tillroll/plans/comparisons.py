@@ -137,8 +137,7 @@ def comparison_summary(spark: SparkSession, root: str, start="2024-02-25", end="
         F.sum("netsales_cur").cast(TOTAL_TYPE).alias("netsales_cur"),
         F.sum("netsales_prev").cast(TOTAL_TYPE).alias("netsales_prev"),
     )
-    cal = F.broadcast(as_of_calendar(spark, start, end))
-    out = cal.join(summary, ["period", "as_of"], "left")
+    out = as_of_calendar(spark, start, end).join(summary, ["period", "as_of"], "left")
     return out.select(
         "period",
         "as_of",

@@ -26,7 +26,7 @@ from tillroll.plans import monthly as monthly_sql
 from tillroll.plans import snapshots as snapshots_sql
 from tillroll.plans import sql_parts as sql
 from tillroll.plans.comparisons import as_of_calendar
-from tillroll.plans.snapshots import DEFAULT_CUTOFF, flagged_backfill, snapshot_gaps
+from tillroll.plans.snapshots import DEFAULT_CUTOFF, affected, snapshot_gaps
 from tillroll.schema import KEYS, SNAPSHOT_MEASURES, SOURCE_FILE
 from tillroll.sources import sales_files as sf
 from tillroll.sources.stores import MonthlyStore, SnapshotStore
@@ -62,20 +62,26 @@ def sales_lines_for(spark: SparkSession, root: str, start, end) -> DataFrame:
 
 
 def write_snapshots(store: SnapshotStore, lines: DataFrame, start, end, pairs: DataFrame | None = None) -> DataFrame:
-    """Compute and store the snapshots of [start, end] (or of ``pairs`` within it).
+    """Compute and store the snapshots of [start, end], or of the stored (period, as_of) ``pairs`` within it.
 
-    Returns the stored rows of the written snapshots.
+    With ``pairs``, only the days from the first to the last of them are
+    computed, and nothing is when there is none.  Returns the stored rows of
+    the written snapshots.
     """
     lo, hi = check_range(start, end)
-    spark = lines.sparkSession
+    units = as_of_calendar(lines.sparkSession, lo, hi)
+    if pairs is not None:
+        units = F.broadcast(pairs.where(F.col("as_of").between(F.lit(lo), F.lit(hi))))
+        lo, hi = units.agg(F.min("as_of"), F.max("as_of")).first()
+        if lo is None:
+            return store.rows().where(F.lit(False)).select(*SNAPSHOT_COLUMNS)
     rows = backfill(lines, lo, hi)
-    units = as_of_calendar(spark, lo, hi) if pairs is None else pairs
     if pairs is not None:
-        rows = rows.join(F.broadcast(pairs), ["period", "as_of"], "left_semi")
+        rows = rows.join(units, ["period", "as_of"], "left_semi")
     store.write(rows, units)
     written = store.rows().where(F.col("as_of").between(F.lit(lo), F.lit(hi)))
     if pairs is not None:
-        written = written.join(F.broadcast(pairs), ["period", "as_of"], "left_semi")
+        written = written.join(units, ["period", "as_of"], "left_semi")
     return written.select(*SNAPSHOT_COLUMNS)
 
 
@@ -199,13 +205,8 @@ def incremental_snapshot_refresh(
     lo, hi = check_range(start, end)
     st = adopted_store(spark, root, store)
     lines = sales_lines_for(spark, root, lo, hi)
-    # One backfill gives both the new rows and which snapshots they change.
-    flagged = materialize(flagged_backfill(lines, tables.files(spark, root), lo, hi, cutoff))
-    pairs = materialize(flagged.where("changed").select("period", "as_of").distinct())
-    rows = flagged.join(F.broadcast(pairs), ["period", "as_of"], "left_semi").select(*SNAPSHOT_COLUMNS)
-    st.write(rows, pairs)
-    written = st.rows().where(F.col("as_of").between(F.lit(lo), F.lit(hi)))
-    return written.join(F.broadcast(pairs), ["period", "as_of"], "left_semi").select(*SNAPSHOT_COLUMNS)
+    pairs = materialize(affected(lines, tables.files(spark, root), lo, hi, cutoff))
+    return write_snapshots(st, lines, lo, hi, pairs=pairs)
 
 
 # Reference SQL (DuckDB) at the default parameters.

@@ -21,7 +21,7 @@ from tillroll.operators.backfill import backfill, needed_years
 from tillroll.plans import sql_parts as sql
 from tillroll.plans.calendars import months_between
 from tillroll.plans.comparisons import as_of_calendar, year_lines
-from tillroll.schema import KEYS, MEASURES, MONTHLY_MEASURES, SNAPSHOT_MEASURES, SOURCE_FILE
+from tillroll.schema import KEYS, MEASURES, MONTHLY_MEASURES, SALES_DATE, SNAPSHOT_MEASURES, SOURCE_FILE
 
 FIRST_MONTH, LAST_MONTH = "2024-01", "2025-06"
 
@@ -200,9 +200,25 @@ def flagged_backfill(lines: DataFrame, listing: DataFrame, start, end, cutoff) -
     return rows.select("period", "as_of", *KEYS, *SNAPSHOT_MEASURES, (~same).alias("changed"))
 
 
+def late_groups(lines: DataFrame, listing: DataFrame, start, end, cutoff) -> DataFrame:
+    """Lines of the groups that files after the cutoff add to, as far as [start, end] reads them.
+
+    Groups are told apart by a hash of their keys, which treats NULL as a
+    value; two groups of one hash are both kept, which changes no result.
+    """
+    lo, hi = check_range(start, end)
+    group = F.xxhash64(*KEYS).alias("_group")
+    read = lines.where(F.col(SALES_DATE).between(F.lit(_dt.date(lo.year - 1, 1, 1)), F.lit(hi)))
+    late = read.join(delivered_by(listing, cutoff), SOURCE_FILE, "left_anti").select(group).distinct()
+    return read.select("*", group).join(late, "_group", "left_semi").drop("_group")
+
+
 def affected(lines: DataFrame, listing: DataFrame, start, end, cutoff) -> DataFrame:
-    """Pairs of [start, end] whose comparison changes when files after the cutoff arrive."""
-    rows = flagged_backfill(lines, listing, start, end, cutoff)
+    """Pairs of [start, end] whose comparison changes when files after the cutoff arrive.
+
+    Only groups with a line in such a file can change, so only they are compared.
+    """
+    rows = flagged_backfill(late_groups(lines, listing, start, end, cutoff), listing, start, end, cutoff)
     return rows.where("changed").select("period", "as_of").distinct()
 
 

@@ -4,7 +4,7 @@ Sales arrive as CSV exports named sales_article_<yy>_<mmdd>_<rev>.csv in one
 folder.  A run for year Y reads the top-level files labelled with Y's two-digit
 year; copies under subfolders (archive/) and unfinished .tmp files are never
 read.  The listing of the folder (file_path, header, delivered_at) decides the
-selection, so only file names, never file contents, reach the Spark driver.
+selection inside Spark, so neither file names nor contents pass through the driver.
 
 The raw lines are a DataFrame of text columns plus ``source_file``: either
 the landed table of lines or a CSV read (see :mod:`tillroll.sources.csv_files`).
@@ -61,24 +61,25 @@ def year_files(listing: DataFrame, year: int) -> DataFrame:
     return listing.where(is_year_file("file_path", year)).select("file_path")
 
 
-def files_for_years(listing: DataFrame, years: Iterable[int]) -> list[str]:
-    """Paths read for the given years; fails when a year has no file.
+def is_file_of(path, years: Iterable[int]) -> Column:
+    """A top-level sales export labelled with one of the years."""
+    cond = F.lit(False)
+    for y in sorted(set(int(y) for y in years)):
+        cond = cond | is_year_file(path, y)
+    return cond
+
 
-    The result is a list of names taken from the folder listing, the same
-    metadata Spark's own file index keeps on the Spark driver.
+def files_for_years(listing: DataFrame, years: Iterable[int]) -> DataFrame:
+    """file_path and header of each delivered file read for the given years; fails when a year has no file.
+
+    Only one flag per year reaches the Spark driver, however many files there are.
     """
     years = sorted(set(int(y) for y in years))
-    cond = F.lit(False)
-    for y in years:
-        cond = cond | is_year_file("file_path", y)
-    rows = listing.where(cond).select("file_path").distinct().collect()
-    paths = sorted(r.file_path for r in rows)
-    missing = [y for y in years if not any(p.startswith(PREFIX + yy(y)) for p in paths)]
+    found = listing.agg(*[F.max(is_year_file("file_path", y)).alias(str(y)) for y in years]).first()
+    missing = [str(y) for y in years if not found[str(y)]]
     if missing:
-        raise FileNotFoundError(
-            "no sales file for year(s) " + ", ".join(str(y) for y in missing)
-        )
-    return paths
+        raise FileNotFoundError("no sales file for year(s) " + ", ".join(missing))
+    return listing.where(is_file_of("file_path", years)).groupBy("file_path").agg(F.max("header").alias("header"))
 
 
 def header_names(header) -> Column:
@@ -104,14 +105,13 @@ def header_report(listing: DataFrame) -> DataFrame:
     )
 
 
-def require_headers(listing: DataFrame, paths: list[str] | None = None) -> None:
-    """Fail naming every listed file (or file among ``paths``) whose header lacks a required column.
+def require_headers(listing: DataFrame) -> None:
+    """Fail naming every listed file whose header lacks a required column.
 
     Only the failing files reach the Spark driver.
     """
-    chosen = listing if paths is None else listing.where(F.col("file_path").isin(paths))
     bad = (
-        header_report(chosen)
+        header_report(listing)
         .where(F.size("missing") > 0)
         .select("file_path", "missing")
         .collect()
@@ -138,10 +138,12 @@ def scan(
     Fails when a requested year has no file.  With ``view`` the result is
     registered as a temporary view, replacing an earlier one of that name.
     """
-    paths = files_for_years(listing, years)
+    years = list(years)
+    files = files_for_years(listing, years)
     if check_headers:
-        require_headers(listing, paths)
-    df = lines.where(F.col(SOURCE_FILE).isin(paths)).select(*raw_columns())
+        require_headers(files)
+    named = lines.where(is_file_of(SOURCE_FILE, years)).select(*raw_columns())
+    df = named.join(files.select(F.col("file_path").alias(SOURCE_FILE)), SOURCE_FILE, "left_semi")
     if view:
         df.createOrReplaceTempView(view)
     return df
@@ -178,22 +180,14 @@ def union_years(lines: DataFrame, listing: DataFrame, years: Iterable[int]) -> D
     Lines of files whose header names no note column get NULL there, whatever
     the landed table holds.
     """
-    full = [SOURCE_FILE, *STANDARD_COLUMNS]
-    has_note = listing.select(
+    years = sorted(set(int(v) for v in years))
+    has_note = files_for_years(listing, years).select(
         F.col("file_path").alias(SOURCE_FILE),
         F.array_contains(header_names("header"), NOTE).alias("_has_note"),
     )
-    parts = []
-    for y in sorted(set(int(v) for v in years)):
-        paths = files_for_years(listing, [y])
-        part = lines.where(F.col(SOURCE_FILE).isin(paths))
-        with_note = part.join(has_note.where(F.col(SOURCE_FILE).isin(paths)), SOURCE_FILE, "left")
-        parts.append(
-            with_note.select(
-                *full, F.when(F.col("_has_note"), F.col(NOTE)).alias(NOTE)
-            )
-        )
+    parts = [lines.where(is_year_file(SOURCE_FILE, y)) for y in years]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    note = F.when(F.col("_has_note"), F.col(NOTE)).alias(NOTE)
+    return out.join(has_note, SOURCE_FILE).select(SOURCE_FILE, *STANDARD_COLUMNS, note)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.names import monthly_name, parsed_as_of, parsed_period, snapshot_name
+from tillroll.functions.names import parsed_as_of, parsed_period, snapshot_name
 from tillroll.schema import KEYS, MONTHLY_MEASURES, SNAPSHOT_MEASURES, SUM_TYPE, monthly_columns
 from tillroll.storage import read_or_empty
 
@@ -147,6 +147,3 @@ class MonthlyStore(PartitionedStore):
             monthly_columns(MONTHLY_MEASURES),
             ["month_name"],
         )
-
-    def listing(self) -> DataFrame:
-        return self.units_listed().select(monthly_name("month").alias("file_name"), "month")
