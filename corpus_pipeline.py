@@ -37,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Only how often each one is read matters here: the next stage decides the order.
     """
-    return mixing.mix(docs, mixing.even_weights(docs)).select("row.*")
+    return mixing.mix(docs, mixing.even_weights(docs, block_rows=mixing.BLOCK_ROWS)).select("row.*")
 
 
 def put_into_shards(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -19,22 +19,37 @@ def documents(spark, sizes):
 def test_every_prefix_is_less_than_a_block_off(spark, sizes, weights):
     docs = documents(spark, sizes)
     target = spark.createDataFrame(list(weights.items()), "source string, weight double")
-    rows = mix(docs, target, block_rows=5, cycle=200).select("row.source", "row.doc_id", "slot", "pass", "block").collect()
+    rows = mix(docs, target, block_rows=5).select("row.source", "row.doc_id", "slot", "pass", "block").collect()
     owner = {}
     for r in rows:
         assert owner.setdefault(r.slot, r.source) == r.source
     assert sorted(owner) == list(range(len(owner)))
-    shares = {s: max(1, round(w / sum(weights.values()) * 200)) for s, w in weights.items()}
     seen = Counter()
     for slot in range(len(owner)):
         seen[owner[slot]] += 1
-        for s, share in shares.items():
-            assert abs(seen[s] - (slot + 1) * share / sum(shares.values())) < 1
+        for s, weight in weights.items():
+            assert abs(seen[s] - (slot + 1) * weight / sum(weights.values())) < 1
     assert {r.doc_id for r in rows} == set(range(sum(sizes.values())))
     assert len({(r.doc_id, r["pass"]) for r in rows}) == len(rows)
     assert max(Counter((r.slot) for r in rows).values()) <= 5
 
 
+def test_long_mix_keeps_exact_weights_and_passes(spark):
+    sizes = {"a": 9000, "b": 4000, "c": 3, "d": 1}
+    docs = documents(spark, sizes)
+    weights = {r.source: r.weight for r in even_weights(docs, block_rows=2).collect()}
+    rows = mix(docs, even_weights(docs, block_rows=2), block_rows=2).select("row.source", "row.doc_id", "slot", "pass").collect()
+    owner = {r.slot: r.source for r in rows}
+    assert sorted(owner) == list(range(len(owner))) and len(owner) > 5000
+    seen = Counter()
+    for slot in range(len(owner)):
+        seen[owner[slot]] += 1
+        assert all(abs(seen[s] - (slot + 1) * w / sum(weights.values())) < 1 for s, w in weights.items())
+    assert {r.doc_id for r in rows} == set(range(sum(sizes.values())))
+    assert max(r["pass"] for r in rows) == 1
+    assert {r["pass"] for r in rows if r.source == "a"} == {0}
+
+
 def test_even_weights_favour_small_sources(spark):
     found = {r.source: r.weight for r in even_weights(documents(spark, {"a": 1000, "b": 500, "c": 1})).collect()}
     assert found["a"] == pytest.approx(1000)

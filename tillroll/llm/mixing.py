@@ -2,78 +2,79 @@
 
 from __future__ import annotations
 
+import heapq
+from array import array
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 CELL_ROWS = 4096
+BLOCK_ROWS = 64
 
 
-def even_weights(docs: DataFrame, exponent: float = 0.7, passes: float = 2.0) -> DataFrame:
+def even_weights(docs: DataFrame, exponent: float = 0.7, passes: float = 2.0, block_rows: int = 1) -> DataFrame:
     """Target weight per source, leaning towards the smaller ones: ``source``, ``weight``.
 
     A source with n rows weighs n ** ``exponent`` relative to the largest,
     but never more than lets it be read ``passes`` times while the largest is
-    read once.
+    read once.  Weights count blocks of ``block_rows`` rows; for ``mix`` give
+    its own block size, so that a source that fills no block is through in time.
     """
     sizes = docs.groupBy("source").count()
     largest = sizes.agg(F.max("count")).scalar()
     times = F.least(F.lit(float(passes)), F.pow(largest / F.col("count"), F.lit(1 - exponent)))
-    return sizes.select("source", (F.col("count") * times).alias("weight"))
-
-
-#: One row (units: array<struct<key, share>>, length: sum of the shares) to the source that each slot goes to.
-#: In slot t, turn n of a source with share s may start once n * length / s <= t and is due by (n + 1) * length / s;
-#: of the sources that may start, the one due first takes the slot.
-_EARLIEST_DEADLINE = """
-aggregate(
-  sequence(0, length - 1),
-  named_struct('turns', transform(units, u -> 0), 'slots', cast(array() as array<int>)),
-  (state, t) -> transform(
-    array(array_min(transform(units, (u, i) -> if(
-      cast(state.turns[i] as bigint) * length <= cast(t as bigint) * u.share,
-      named_struct('due', ceil((state.turns[i] + 1) * length / u.share), 'unit', i),
-      null))).unit),
-    taken -> named_struct(
-      'turns', transform(state.turns, (n, i) -> if(i = taken, n + 1, n)),
-      'slots', concat(state.slots, array(taken))))[0],
-  state -> state.slots)
-"""
-
-
-def schedule(sizes: DataFrame, weights: DataFrame, block_rows: int, cycle: int) -> DataFrame:
-    """One row per source: ``key``, ``blocks``, its ``slots`` in each cycle, the cycle's ``length`` and the ``end`` of the mix.
-
-    Weights become whole shares of a cycle of about ``cycle`` slots, and at
-    least 4 slots for each source.  Every source gets each of its turns
-    between release and deadline, so after any number of slots it is less
-    than one block away from its weight.  The mix ends when each source has
-    been read completely.  The table is as long as the list of sources.
+    return sizes.select("source", (F.ceil(F.col("count") / block_rows) * times).alias("weight"))
+
+
+def _deal(sources: list[tuple[int, float]]) -> tuple[array, array]:
+    """The source read in each slot, and which of its turns that is, for sources given as (blocks, weight).
+
+    Turn n of a source with share s of all slots may start at slot n / s and is
+    due by (n + 1) / s; of the sources that may start, the one due first takes
+    the slot.  Whole numbers keep the shares exact however long the mix is.
+    """
+    ratios = [weight.as_integer_ratio() for _, weight in sources]
+    scale = max((below for _, below in ratios), default=1)
+    shares = [above * (scale // below) for above, below in ratios]
+    length, unread = sum(shares), len(sources)
+    waiting, ready, turns = [], [(-(-length // share), i) for i, share in enumerate(shares)], [0] * len(sources)
+    heapq.heapify(ready)
+    owners, taken = array("i"), array("q")
+    while unread:
+        while waiting and waiting[0][0] <= len(owners):
+            _, i = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(turns[i] + 1) * length // shares[i]), i))
+        _, i = heapq.heappop(ready)
+        owners.append(i)
+        taken.append(turns[i])
+        turns[i] += 1
+        unread -= turns[i] == sources[i][0]
+        heapq.heappush(waiting, (-(-turns[i] * length // shares[i]), i))
+    return owners, taken
+
+
+def schedule(sizes: DataFrame, weights: DataFrame, block_rows: int) -> DataFrame:
+    """One row per slot of the mix: its ``slot``, and the ``key``, ``block`` and ``pass`` of the source that is read.
+
+    Every source gets each of its turns between release and deadline, so after
+    any number of slots it is less than one block away from its weight.  The
+    mix ends when each source has been read completely.  The slots are dealt
+    one after the other on the driver, from the sizes alone: one short step
+    and some 40 bytes for each block of rows.
     """
-    known = sizes.join(weights.select(_key("source"), "weight"), "key", "left")
-    checked = F.when(F.col("weight") > 0, F.col("weight")).otherwise(F.raise_error(F.concat(F.lit("no positive weight for source "), F.coalesce("source", F.lit("null")))).cast("double"))
-    everything = known.select("key", F.ceil(F.col("rows") / block_rows).alias("blocks"), checked.alias("weight")).agg(
-        F.array_sort(F.collect_list(F.struct("key", "blocks", "weight"))).alias("sources")
-    )
-    total = F.aggregate("sources", F.lit(0.0), lambda a, s: a + s["weight"])
-    slots = F.greatest(F.lit(cycle), 4 * F.size("sources"))
-    units = everything.withColumn("total", total).withColumn("goal", slots).select(
-        F.transform(
-            "sources",
-            lambda s: F.struct(s["key"].alias("key"), s["blocks"].alias("blocks"), F.greatest(F.lit(1), F.round(s["weight"] / F.col("total") * F.col("goal"))).cast("int").alias("share")),
-        ).alias("units")
-    )
-    timed = units.withColumn("length", F.aggregate("units", F.lit(0), lambda a, u: a + u["share"])).withColumn("order", F.expr(_EARLIEST_DEADLINE))
-    each = timed.select("length", "order", F.posexplode("units").alias("unit", "own")).select(
-        "own.key", "own.blocks", F.col("own.share").alias("share"), "length", F.expr("filter(sequence(0, length - 1), t -> order[t] = unit)").alias("slots")
-    )
-    last = _slot(F.col("blocks") - 1)
-    return each.withColumn("end", F.max(last).over(Window.partitionBy("length")) + 1)
-
-
-def _slot(turn):
-    """Slot of a source's turn, counted from 0 through all cycles."""
-    return F.floor(turn / F.col("share")) * F.col("length") + F.get("slots", F.pmod(turn, F.col("share")).cast("int"))
+    known = sizes.join(weights.select(_key("source"), "weight"), "key", "left").select("key", "source", "rows", F.col("weight").cast("double").alias("weight"))
+    sources = sorted(known.collect(), key=lambda r: r.key)
+    for r in sources:
+        if r.weight is None or not 0 < r.weight < float("inf"):
+            raise ValueError(f"no positive weight for source {'null' if r.source is None else r.source}")
+    blocks = np.array([-(-r.rows // block_rows) for r in sources], np.int64)
+    owners, turns = (np.frombuffer(x, x.typecode) if x else np.zeros(0, x.typecode) for x in _deal([(int(n), r.weight) for n, r in zip(blocks, sources, strict=True)]))
+    own = blocks[owners]
+    table = {"key": pa.array([r.key for r in sources], pa.string()).take(pa.array(owners)), "block": turns % own, "pass": turns // own, "slot": np.arange(len(turns))}
+    return sizes.sparkSession.createDataFrame(pa.table(table))
 
 
 def _key(name: str):
@@ -81,7 +82,7 @@ def _key(name: str):
     return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("")).alias("key")
 
 
-def mix(docs: DataFrame, weights: DataFrame, block_rows: int = 64, cycle: int = 1000, seed: int = 11) -> DataFrame:
+def mix(docs: DataFrame, weights: DataFrame, block_rows: int = BLOCK_ROWS, seed: int = 11) -> DataFrame:
     """Every document as the struct ``row``, with the ``slot``, ``pass`` and ``block`` of each time it is read.
 
     ``weights`` gives each source a positive ``weight``; a missing one fails
@@ -101,9 +102,7 @@ def mix(docs: DataFrame, weights: DataFrame, block_rows: int = 64, cycle: int =
     sizes = docs.groupBy("source").agg(F.count("*").alias("rows")).select("source", "rows", _key("source"))
     in_cell = F.row_number().over(Window.partitionBy("key", "cell").orderBy("draw", "row.doc_id")) - 1
     placed = keyed.withColumn("place", in_cell).join(before, ["key", "cell"])
-    # One row per source, each with its slots of one cycle.
-    timed = placed.join(F.broadcast(schedule(sizes, weights, block_rows, cycle)), "key").withColumn("block", F.floor((F.col("offset") + F.col("place")) / block_rows))
-    most = F.floor(F.ceil(F.col("end") / F.col("length")) * F.col("share") / F.col("blocks"))
-    read = timed.withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), most)))
-    slot = _slot(F.col("block") + F.col("pass") * F.col("blocks"))
-    return read.withColumn("slot", slot).filter(F.col("slot") < F.col("end")).select("row", "slot", "pass", "block")
+    blocks = placed.withColumn("block", F.floor((F.col("offset") + F.col("place")) / block_rows))
+    # Dealt by key, so that the slots are sent to every task only while they are few.
+    slots = schedule(sizes, weights, block_rows).repartition("key", "block")
+    return blocks.join(slots, ["key", "block"]).select("row", "slot", "pass", "block")

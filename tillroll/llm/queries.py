@@ -12,7 +12,7 @@ from tillroll.llm import decontamination, exact, jaccard, mixing, quality, repea
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """The reading order of all documents that gives smaller sources more weight: one row each time one is read."""
     docs = tables.read(spark, root, "documents").select("doc_id", "source")
-    return mixing.mix(docs, mixing.even_weights(docs)).select("row.doc_id", "row.source", "slot", "pass", "block")
+    return mixing.mix(docs, mixing.even_weights(docs, block_rows=mixing.BLOCK_ROWS)).select("row.doc_id", "row.source", "slot", "pass", "block")
 
 
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
