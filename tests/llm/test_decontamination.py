@@ -4,6 +4,7 @@ import hashlib
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.cases import frame, made_up, stored
 from tillroll.llm.decontamination import is_contaminated, judge_contamination
@@ -64,3 +65,10 @@ def test_no_items_and_no_documents(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert {r[2:4] for r in judged(docs, none)} == {(0, 0)}
     assert judged(docs.limit(0), spark.createDataFrame([(1, "a b")], "item_id long, text string")) == set()
+
+
+def test_more_than_two_million_windows(spark):
+    numbers = spark.range(2100).select(F.col("id").alias("item_id"), F.expr("concat_ws(' ', transform(sequence(0, 1011), i -> id * 1012 + i))").alias("text"))
+    texts = [(1, " ".join(map(str, range(5, 25)))), (2, "no item has this"), (3, " ".join(map(str, range(2_125_000, 2_125_013))))]
+    found = judge_contamination(frame(spark, texts), numbers).select("row.doc_id", "result.n_hit", "result.items").collect()
+    assert {(r.doc_id, r.n_hit, *r["items"]) for r in found} == {(1, 20, "0"), (2, 0), (3, 13, "2099")}

@@ -1,10 +1,9 @@
-"""Find passages of benchmark items in documents, by their rarest shingles."""
+"""Find passages of benchmark items in documents, by joining runs of words."""
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.rows import judge_texts
-from tillroll.llm.words import ALPHANUMERIC, Words, blocks, ranges, slice_hashes, split, window_hashes
+from tillroll.llm.words import ALPHANUMERIC, U64, Block, Words, blocks, slice_hashes, split, window_hashes, within_rows
 
 WINDOW = 13
-SHINGLE = 3
-MOST_WINDOWS = 2_000_000
+FILTER_BITS = 1 << 27
+SENT_ROWS = 10_000
+SPREAD = 64
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -34,167 +34,85 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     return cut.groupBy("words").agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
-class Windows(NamedTuple):
-    """Word windows as arrays: word hashes (a row each, zeros at the end), lengths, texts and items."""
-
-    hashes: np.ndarray
-    lengths: np.ndarray
-    texts: list[bytes]
-    items: list[list[str]]
-
-
-def _collect(windows: DataFrame, most: int) -> Windows:
-    """The benchmark's windows on the driver; more than ``most`` are refused."""
-    rows = windows.limit(most + 1).collect()
-    if len(rows) > most:
-        raise ValueError(f"the benchmark has over {most} distinct windows; judge it in several parts")
-    rows.sort(key=lambda r: r.words)
-    lengths = np.array([len(r.words) for r in rows], np.int64)
-    block = pa.array([" ".join(r.words) for r in rows], pa.large_string())
-    hashes = np.zeros((len(rows), int(lengths.max(initial=1))), np.uint64)
-    for part in blocks(block):
-        words = split(part, ALPHANUMERIC)
-        row = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-        hashes[part.first + row, np.arange(len(row)) - words.first[row]] = slice_hashes(words.data, words.starts, words.ends)
-    return Windows(hashes, lengths, [" ".join(r.words).encode() for r in rows], [r.items for r in rows])
-
+def _word_hashes(block: Block) -> tuple[Words, np.ndarray]:
+    words = split(block, ALPHANUMERIC, lower=True)
+    return words, slice_hashes(words.data, words.starts, words.ends)
 
-class Shingles(NamedTuple):
-    """Runs of ``size`` words in the windows: their hash, their window and their offset in it."""
 
-    size: int
-    hashes: np.ndarray
-    window: np.ndarray
-    offset: np.ndarray
+def _places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits of the filter that stand for each hash."""
+    return (hashes & U64(FILTER_BITS - 1)).astype(np.int64), ((hashes >> U64(32)) & U64(FILTER_BITS - 1)).astype(np.int64)
 
 
-def _shingles(windows: Windows, size: int) -> list[Shingles]:
-    """All shingles of ``size`` words; windows with fewer words are one shingle of their own length."""
-    width, flat, found = windows.hashes.shape[1], windows.hashes.ravel(), []
-    for n in range(1, size + 1):
-        own = np.flatnonzero(np.minimum(windows.lengths, size) == n)
-        if len(own):
-            counts = windows.lengths[own] - n + 1
-            at, window = ranges(own * width, counts), np.repeat(own, counts)
-            found.append(Shingles(n, window_hashes(flat, n)[at], window, at - window * width))
-    return found
+def _filter_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The filter's bits for a partition's windows, 64 to a row."""
+    for batch in batches:
+        for block in blocks(batch.column(0)):
+            words, hashes = _word_hashes(block)
+            counts = np.diff(words.first)
+            for n in np.unique(counts[counts > 0]).tolist():
+                bits = np.concatenate(_places(window_hashes(hashes, n)[words.first[:-1][counts == n]]))
+                yield pa.RecordBatch.from_pydict({"place": bits >> 6, "bits": (U64(1) << (bits & 63).astype(np.uint64)).view(np.int64)})
 
 
-class Table:
-    """Look up many 64-bit keys in a small sorted set of them."""
+def _filter(windows: DataFrame) -> np.ndarray:
+    """A Bloom filter over the windows, as bytes; it has the same size for any number of them."""
+    rows = windows.select("window").mapInArrow(_filter_bits, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+    found = np.zeros(FILTER_BITS // 64, np.int64)
+    found[rows["place"].to_numpy()] = rows["bits"].to_numpy()
+    return found.view(np.uint8)
 
-    def __init__(self, keys: np.ndarray):
-        self.keys = np.unique(keys)
-        self.hint = np.zeros(1 << 20, bool)
-        self.hint[(self.keys & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
 
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where ``keys`` holds one of the set, and which one."""
-        at = np.flatnonzero(self.hint[(keys & np.uint64((1 << 20) - 1)).astype(np.int64)])
-        place = np.minimum(np.searchsorted(self.keys, keys[at]), len(self.keys) - 1)
-        found = self.keys[place] == keys[at]
-        return at[found], place[found]
+def _text(words: Words, start: int, count: int) -> bytes:
+    return b" ".join(words.data[a:b].tobytes() for a, b in zip(words.starts[start : start + count], words.ends[start : start + count], strict=True))
 
 
-def _word_hashes(block) -> tuple[Words, np.ndarray]:
-    words = split(block, ALPHANUMERIC, lower=True)
-    return words, slice_hashes(words.data, words.starts, words.ends)
+def _digests(block: Block) -> list[bytes]:
+    return [hashlib.sha256(block.data[a:b]).digest() for a, b in zip(block.offsets[:-1], block.offsets[1:], strict=True)]
 
 
-def _counter(tables: list[tuple[int, Table]]):
-    """Count how often each known shingle stands in a partition's texts."""
+def _candidates(lengths: list[int], shared):
+    """Runs of words that pass the filter, with their text's digest and their place in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [np.zeros(len(t.keys), np.int64) for _, t in tables]
+        bits = shared.value
         for batch in batches:
             for block in blocks(batch.column(0)):
-                _, hashes = _word_hashes(block)
-                for total, (size, table) in zip(totals, tables, strict=True):
-                    total += np.bincount(table.find(window_hashes(hashes, size))[1], minlength=len(total))
-        for total, (size, _) in zip(totals, tables, strict=True):
-            seen = np.flatnonzero(total)
-            yield pa.RecordBatch.from_pydict({"size": np.full(len(seen), size), "place": seen, "n": total[seen]})
+                words, hashes = _word_hashes(block)
+                for n in lengths:
+                    at = within_rows(words.first, n)
+                    if not len(at):
+                        continue
+                    keys = window_hashes(hashes, n)[at]
+                    for place in range(2):
+                        bit = _places(keys)[place]
+                        passed = (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
+                        at, keys = at[passed], keys[passed]
+                    row = np.searchsorted(words.first, at, "right") - 1
+                    digest = {r: hashlib.sha256(block.data[block.offsets[r] : block.offsets[r + 1]]).digest() for r in np.unique(row).tolist()}
+                    start = at - words.first[row]
+                    for i in range(0, len(at), SENT_ROWS):
+                        part = slice(i, i + SENT_ROWS)
+                        texts = pa.array([_text(words, x, n) for x in at[part].tolist()], pa.binary()).cast(pa.string())
+                        yield pa.RecordBatch.from_pydict({"digest": pa.array([digest[r] for r in row[part].tolist()], pa.binary()), "start": start[part], "stop": start[part] + n, "window": texts})
 
     return run
 
 
-def _rarest(docs: DataFrame, windows: Windows, size: int) -> list[Shingles]:
-    """The prefix of each window: since all its words must occur, its rarest shingle in the documents is enough.
+def _measure(texts: pa.Array) -> dict[str, object]:
+    n_words, digests = [], []
+    for block in blocks(texts):
+        n_words += np.diff(split(block, ALPHANUMERIC).first).tolist()
+        digests += _digests(block)
+    return {"n_words": pa.array(n_words, pa.int64()), "digest": pa.array(digests, pa.binary())}
 
-    Windows with a shingle that no document has are left out.
-    """
-    shingles = _shingles(windows, size)
-    tables = [(s.size, Table(s.hashes)) for s in shingles]
-    counted = docs.select("text").mapInArrow(_counter(tables), "size long, place long, n long").groupBy("size", "place").agg(F.sum("n").alias("n"))
-    totals = {n: np.zeros(len(t.keys), np.int64) for n, t in tables}
-    for row in counted.collect():  # at most one row per shingle of the benchmark
-        totals[row.size][row.place] = row.n
-    prefixes = []
-    for (n, table), own in zip(tables, shingles, strict=True):
-        total = totals[n][np.searchsorted(table.keys, own.hashes)]
-        order = np.lexsort((own.offset, total, own.window))
-        first = order[np.r_[True, np.diff(own.window[order]) != 0]]
-        first = first[total[first] > 0]
-        first = first[np.argsort(own.hashes[first], kind="stable")]
-        prefixes.append(Shingles(n, own.hashes[first], own.window[first], own.offset[first]))
-    return [p for p in prefixes if len(p.hashes)]
-
-
-class Finder:
-    """Marks the words of texts that windows cover, and lists the items of those windows."""
-
-    def __init__(self, windows: Windows, prefixes: list[Shingles]):
-        self.windows = windows
-        self.prefixes = [(p, Table(p.hashes)) for p in prefixes]
-
-    def _occurrences(self, words: Words, hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First word and window of each true occurrence in a block."""
-        starts, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for prefix, table in self.prefixes:
-            at, place = table.find(window_hashes(hashes, prefix.size))
-            low = np.searchsorted(prefix.hashes, table.keys[place])
-            counts = np.searchsorted(prefix.hashes, table.keys[place], "right") - low
-            candidate = ranges(low, counts)
-            window = prefix.window[candidate]
-            start = np.repeat(at, counts) - prefix.offset[candidate]
-            # The whole window has to lie inside the text that holds the shingle.
-            fits = (start >= words.first[row[np.repeat(at, counts)]]) & (start + self.windows.lengths[window] <= words.first[row[np.repeat(at, counts)] + 1])
-            start, window = start[fits], window[fits]
-            for column in range(self.windows.hashes.shape[1]):
-                inside = column < self.windows.lengths[window]
-                same = ~inside | (hashes[np.minimum(start + column, len(hashes) - 1)] == self.windows.hashes[window, column])
-                start, window = start[same], window[same]
-            exact = [self._text(words, s, self.windows.lengths[w]) == self.windows.texts[w] for s, w in zip(start, window, strict=True)]
-            starts.append(start[exact] if len(exact) else start)
-            found.append(window[exact] if len(exact) else window)
-        return np.concatenate(starts), np.concatenate(found)
-
-    @staticmethod
-    def _text(words: Words, start: int, count: int) -> bytes:
-        return b" ".join(words.data[a:b].tobytes() for a, b in zip(words.starts[start : start + count], words.ends[start : start + count], strict=True))
-
-    def __call__(self, texts: pa.Array) -> dict[str, object]:
-        n_words, n_hit, items = [], [], []
-        for block in blocks(texts):
-            words, hashes = _word_hashes(block)
-            own = np.diff(words.first)
-            row = np.repeat(np.arange(len(own)), own)
-            start, window = self._occurrences(words, hashes, row)
-            steps = np.zeros(len(row) + 1, np.int64)
-            np.add.at(steps, start, 1)
-            np.add.at(steps, start + self.windows.lengths[window], -1)
-            covered = np.r_[0, np.cumsum(np.cumsum(steps[:-1]) > 0)]
-            n_words += own.tolist()
-            n_hit += (covered[words.first[1:]] - covered[words.first[:-1]]).tolist()
-            named: list[set[str]] = [set() for _ in own]
-            for i, w in set(zip(row[start].tolist(), window.tolist(), strict=True)):
-                named[i].update(self.windows.items[w])
-            items += [sorted(names) for names in named]
-        digests = [hashlib.sha256(",".join(names).encode()).hexdigest() for names in items]
-        return {"n_words": pa.array(n_words, pa.int64()), "n_hit": pa.array(n_hit, pa.int64()), "items": pa.array(items, pa.list_(pa.string())), "items_sha256": pa.array(digests, pa.string())}
-
-
-RESULT = "n_words long, n_hit long, items array<string>, items_sha256 string"
+
+#: Words covered by spans (array<struct<start, stop>>, sorted), each counted once.
+_COVERED = """
+aggregate(spans, named_struct('n', 0L, 'reach', 0L),
+  (a, s) -> named_struct('n', a.n + greatest(0L, s.stop - greatest(s.start, a.reach)), 'reach', greatest(a.reach, s.stop)),
+  a -> a.n)
+"""
 
 
 def judge_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = None, window: int = WINDOW) -> DataFrame:
@@ -207,14 +125,25 @@ def judge_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str] |
     joined by commas).  Null, empty and wordless texts have no words and no
     hits; an empty benchmark hits nothing; repeated items count once.
 
-    Documents are read twice, once to find out which shingles are rare, and
-    never shuffled.  The benchmark's windows go to every task, so their
-    number is checked against ``MOST_WINDOWS``.
+    Documents are read twice.  Tasks get a filter of fixed size, and only runs
+    of words that pass it are joined with the windows, word for word; so the
+    benchmark may have any number of windows.  What is found is put together
+    per distinct text and joined to the documents by the text's digest.
     """
-    windows = _collect(item_windows(benchmark, window), MOST_WINDOWS)
-    prefixes = _rarest(docs, windows, SHINGLE) if windows.items else []
-    shared = docs.sparkSession.sparkContext.broadcast((windows, prefixes))
-    return judge_texts(docs, lambda: Finder(*shared.value), RESULT, keep)
+    windows = item_windows(benchmark, window).select(F.array_join("words", " ").alias("window"), F.size("words").alias("length"), "items")
+    lengths = sorted(r.length for r in windows.select("length").distinct().collect())
+    shared = docs.sparkSession.sparkContext.broadcast(_filter(windows))
+    candidates = docs.select("text").mapInArrow(_candidates(lengths, shared), "digest binary, start long, stop long, window string")
+    hits = candidates.join(windows.select("window", "items"), "window").groupBy("digest")
+    found = hits.agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"), F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+    counted = found.select("digest", F.expr(_COVERED).alias("n_hit"), "items")
+    measured = judge_texts(docs, lambda: _measure, "n_words long, digest binary", keep).select("row", "result.n_words", "result.digest")
+    items = F.coalesce("items", F.array().cast("array<string>"))
+    result = F.struct("n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), items.alias("items"), F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"))
+    # Copies of one text are spread over many tasks; what was found is short, so it is sent to each.
+    spread = measured.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(SPREAD)))
+    everywhere = counted.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    return spread.join(everywhere, ["digest", "part"], "left").select("row", result.alias("result"))
 
 
 def is_contaminated():
