@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import tables
-from tillroll.llm import decontamination, exact, jaccard, mixing, quality, repeats, sharding, suffixes, tokens, urls
+from tillroll.llm import centroids, codes, decontamination, exact, jaccard, mixing, quality, repeats, sharding, suffixes, tokens, urls
+from tillroll.storage import materialize
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -79,3 +82,21 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def known_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the strings of 50 bytes that documents before it have."""
     return suffixes.remove_known_strings(tables.read(spark, root, "documents")).drop("kept")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding, its distance to the centroid, and how tight the clusters are."""
+    placed = centroids.cluster_vectors(tables.read(spark, root, "embeddings"))
+    return placed.select("row.vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as four bytes in hex digits, with the squared error of that code and the errors' sum per label."""
+    found = codes.compress_vectors(tables.read(spark, root, "embeddings").select("vec_id", "embedding", "label"))
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    coded = materialize(found.codes.select("row.vec_id", "row.label", code.alias("code"), "error"), "vector-codes")
+    # Written, so that Spark knows its size and sends it to every task only while it is small.
+    errors = materialize(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    joined = coded.join(errors, F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
