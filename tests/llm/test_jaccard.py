@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import random
 import re
 
 import pytest
 
 from tests.llm.cases import frame, made_up, stored
+from tillroll.llm import jaccard
 from tillroll.llm.components import connected
 from tillroll.llm.jaccard import similar_groups
+from tillroll.storage import materialize
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 CAPITALS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -49,6 +52,34 @@ def test_groups_of_made_up_texts(spark, seed):
     assert {tuple(r) for r in similar_groups(frame(spark, docs)).collect()} == brute_force(docs)
 
 
+def near_copies(count, changes, base=150):
+    """Copies of one made-up text, each with as many words changed as given, far enough apart to change five shingles each."""
+    draw = random.Random(count)
+    texts = []
+    for i in range(count):
+        words = [f"w{n}" for n in range(base)]
+        for n in draw.sample(range(base // 6), changes):
+            words[6 * n] = f"new{i}-{n}"
+        texts.append((i, " ".join(words)))
+    return texts
+
+
+def test_pairs_of_unlinked_near_copies_grow_slowly(spark):
+    """Six changes leave every copy too far from what is usual, though any two share most shingles."""
+    found = []
+    for count in (200, 400, 800):
+        sets = materialize(jaccard.candidates(frame(spark, near_copies(count, 6))))
+        alone = spark.createDataFrame([], "node long, component long")
+        found.append(jaccard._remaining_pairs(jaccard._placed_prefixes(sets, alone), sets, 75).count())
+    assert found[2] < 8000
+
+
+@pytest.mark.parametrize("changes", [4])
+def test_groups_of_near_copies(spark, changes):
+    docs = near_copies(150, changes) + [(1000 + i, t) for i, t in near_copies(40, changes - 2)]
+    assert {tuple(r) for r in similar_groups(frame(spark, docs)).collect()} == brute_force(docs)
+
+
 def test_groups_of_stored_texts(spark, sf001):
     docs = stored(spark, sf001)
     found = [tuple(r) for r in similar_groups(spark.read.parquet(f"{sf001}/documents.parquet")).collect()]

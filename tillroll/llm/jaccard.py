@@ -18,6 +18,7 @@ from tillroll.storage import materialize
 
 SHINGLE = 5
 PERCENT = 75
+FEW = 32
 SENT_TOGETHER = 2_000_000
 _CODE = 32
 
@@ -223,30 +224,83 @@ def _component_pairs(rows: DataFrame, percent: int, draws: int = 4) -> DataFrame
     return pairs.filter(_can_be_similar("x", "y", percent)).select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")).distinct()
 
 
-def _remaining_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """All pairs that share a prefix shingle and are not yet connected.
+def _remaining_pairs(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs that share a prefix shingle and may be similar, but are not yet connected.
 
     Per shingle, only sets outside its largest component are paired with the
-    others, which covers every pair of two components.
+    others, which covers every pair of two components.  Where that would make
+    many pairs, the sets are paired by what is special about them.
     """
     sizes = rows.groupBy("code", "component").agg(F.count("*").alias("n"))
-    split = sizes.groupBy("code").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts")).filter("parts > 1")
-    open_rows = rows.join(split, "code").select("code", "component", "x", (F.col("component") == F.col("top.component")).alias("in_top"))
-    others = open_rows.select("code", F.col("component").alias("other"), F.col("x").alias("y"), "in_top")
-    apart = (F.col("component") != F.col("other")) & (F.col("in_top") | (F.col("x.digest") < F.col("y.digest")))
-    outside = open_rows.filter(~F.col("in_top")).drop("in_top")
-    return outside.join(others, "code").filter(apart & _can_be_similar("x", "y", percent)).select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")).distinct()
+    split = sizes.groupBy("code").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"), F.count("*").alias("parts")).filter("parts > 1")
+    open_rows = materialize(rows.join(split, "code").select("code", "component", "x", F.col("top.component").alias("top"), (F.col("n") <= FEW).alias("few")), "open-prefixes")
+    compared = materialize(_compared(open_rows.filter("not few").select("top", "component", "x.digest").distinct(), sets, percent), "compared-sets")
+    central = materialize(_verified(_central_pairs(compared), sets, percent), "central-pairs")
+    near = central.select(F.col("a").alias("digest"), F.col("b").alias("centre"))
+    centres = compared.select(F.col("digest").alias("centre"), "top").distinct()
+    joined = near.join(centres, "centre").select("digest", "top", F.lit(True).alias("near")).distinct()
+    compared = compared.join(joined, ["digest", "top"], "left").withColumn("component", F.when(F.col("near"), F.col("top")).otherwise(F.col("component")))
+    pairs = _apart(open_rows.filter("few").drop("few"), ["code"], percent)
+    return pairs.union(central).union(_special_pairs(compared, percent)).union(_plain_pairs(compared, percent)).distinct()
+
+
+def _apart(rows: DataFrame, key: list[str], percent: int) -> DataFrame:
+    """Pairs of sets ``x`` with the same key that may be similar, where one or both are outside the component ``top``."""
+    others = rows.select(*key, F.col("component").alias("other"), F.col("x").alias("y"))
+    once = (F.col("other") == F.col("top")) | (F.col("x.digest") < F.col("y.digest"))
+    pairs = rows.filter("component != top").join(others, key).filter((F.col("component") != F.col("other")) & once & _can_be_similar("x", "y", percent))
+    return pairs.select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b"))
+
+
+def _compared(members: DataFrame, sets: DataFrame, percent: int, draws: int = 8) -> DataFrame:
+    """Each set with the number of shingles it has in ``common`` with a few others of the same ``top``, and the ``rest``, rare ones first.
+
+    Near copies of one text have nearly all of it in common, so the drawn
+    sets together hold what is usual there, and the rest is what is special.
+    """
+    drawn = [F.min(F.struct(F.xxhash64(F.lit(i), "digest").alias("draw"), "digest")).digest for i in range(draws)]
+    few = members.groupBy("top").agg(F.array_distinct(F.array(*drawn)).alias("drawn")).select("top", F.explode("drawn").alias("digest"))
+    usual = few.join(sets, "digest").groupBy("top").agg(F.array_distinct(F.flatten(F.collect_list("codes"))).alias("usual"))
+    rest = members.join(sets, "digest").join(usual, "top").withColumn("rest", F.array_except("codes", "usual"))
+    return rest.select("top", "component", "digest", "size", (F.size("codes") - F.size("rest")).alias("common"), "rest")
+
+
+def _central_pairs(compared: DataFrame) -> DataFrame:
+    """Each set outside ``top`` with the set of ``top`` that has most of what is usual there."""
+    centres = compared.filter("component = top").groupBy("top").agg(F.max_by("digest", F.struct("common", "digest")).alias("b"))
+    return compared.filter("component != top").join(centres, "top").select(F.col("digest").alias("a"), "b").distinct()
+
+
+def _special_pairs(compared: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share something special.
+
+    Two similar sets overlap in no more usual shingles than either of them
+    has, so the rest of the overlap they need consists of special ones, and
+    the rarest of these lies in a prefix of both.
+    """
+    length = F.size("rest") - F.greatest(F.lit(1), F.ceil(F.col("size") * percent / 100) - F.col("common")) + 1
+    each = compared.filter(length > 0).select("*", F.posexplode(F.slice("rest", F.lit(1), length.cast("int"))).alias("i", "code"))
+    place = F.col("size") - F.col("common") - F.size("rest") + F.col("i")
+    return _apart(each.select("top", "code", "component", F.struct("size", place.alias("place"), "digest").alias("x")), ["top", "code"], percent)
+
+
+def _plain_pairs(compared: DataFrame, percent: int) -> DataFrame:
+    """Pairs that could be similar by usual shingles alone: each set outside ``top`` with those of the few sizes for which it has enough of them."""
+    largest = F.floor(F.col("common") * (100 + percent) / percent) - F.col("size")
+    least = F.ceil(F.col("size") * percent / 100)
+    own = F.struct("size", "common", "digest")
+    left = compared.filter((F.col("component") != F.col("top")) & (largest >= least)).select("top", "component", own.alias("x"), F.explode(F.sequence(least, largest)).alias("length"))
+    right = compared.select("top", F.col("component").alias("other"), own.alias("y"), F.col("size").alias("length"))
+    enough = (100 + percent) * F.least("x.common", "y.common") >= percent * (F.col("x.size") + F.col("y.size"))
+    return left.join(right, ["top", "length"]).filter((F.col("component") != F.col("other")) & enough).select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b"))
 
 
 def _all_components(sets: DataFrame, percent: int) -> DataFrame:
     """Component of every set that has a similar one: through groups, then between components, then pair by pair."""
     links = materialize(_grouped_links(sets, percent), "similar-pairs")
-    found = connected(links)
-    for pairs in (_component_pairs, _remaining_pairs):
-        more = materialize(_verified(pairs(_placed_prefixes(sets, found), percent), sets, percent), "similar-pairs")
-        links = links.union(more)
-        found = connected(links)
-    return found
+    for pairs in (lambda rows: _component_pairs(rows, percent), lambda rows: _remaining_pairs(rows, sets, percent)):
+        links = links.union(materialize(_verified(pairs(_placed_prefixes(sets, connected(links))), sets, percent), "similar-pairs"))
+    return connected(links)
 
 
 def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
