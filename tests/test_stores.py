@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from tillroll.operators import monthly as M
-from tillroll.plans.jobs import write_monthly
+from tillroll.plans.jobs import daily_snapshot_job, write_monthly
 from tillroll.plans.monthly import report_from, require_months
 from tillroll.schema import KEYS, SNAPSHOT_MEASURES
 from tillroll.sources.stores import MonthlyStore, SnapshotStore
@@ -113,3 +113,10 @@ def test_strict_months_and_monthly_store(spark):
     assert {(r.month, r.n_rows) for r in st.counts().collect()} == {("2024-07", 1), ("2024-09", 0)}
     write_monthly(st, listing, _file_rows(spark, []), "2024-07", "2024-07")
     assert {(r.month, r.n_rows) for r in st.counts().collect()} == {("2024-07", 0), ("2024-09", 0)}
+
+
+def test_a_small_snapshot_is_one_file(spark, sf0001, tmp_path):
+    store = tmp_path / "store"
+    daily_snapshot_job(spark, sf0001, "2024-02-27", "2024-03-02", str(store))
+    files = [len(list(unit.glob("*.parquet"))) for unit in store.glob("period=*/as_of=*")]
+    assert files == [1] * 10

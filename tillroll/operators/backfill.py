@@ -23,10 +23,7 @@ reads the facts once per date.  Here the facts are read once:
 
 A window partition holds at most four events per calendar day of one period
 (current and previous side, two file labels each), so a store with a third
-of all lines is no harder than any other.  The
-shuffle before the window hashes (period, anchor, bucket of the keys); every
-bucket writes its own files, so an as-of date is stored as a few files, not
-one per task.
+of all lines is no harder than any other.
 """
 
 from __future__ import annotations
@@ -148,22 +145,7 @@ def _events(daily: DataFrame, periods: Sequence[str], keys, measures, date_col)
     return out.withColumn("_anchor", anchor)
 
 
-def _anchor_count(lo: _dt.date, hi: _dt.date, period: str) -> int:
-    if period == "ytd":
-        return hi.year - lo.year + 1
-    return (hi.year - lo.year) * 12 + hi.month - lo.month + 1
-
-
-def _bucket(keys: Sequence[str], buckets: dict[str, int]) -> Column:
-    h = F.xxhash64(*[F.col(k) for k in keys])
-    expr = None
-    for period, n in buckets.items():
-        b = F.pmod(h, F.lit(n))
-        expr = F.when(F.col("period") == period, b) if expr is None else expr.when(F.col("period") == period, b)
-    return expr.otherwise(F.lit(0))
-
-
-def backfill(
+def comparison_runs(
     lines: DataFrame,
     start,
     end,
@@ -171,30 +153,24 @@ def backfill(
     keys: Sequence[str] = KEYS,
     measures: Sequence[str] = MEASURES,
     date_col: str = SALES_DATE,
-    partitions: int | None = None,
     dtype: str = SUM_TYPE,
     with_counts: bool = False,
 ) -> DataFrame:
-    """YTD and/or MTD comparison rows for every as-of date in [start, end].
+    """YTD and/or MTD comparisons of the as-of dates in [start, end], one row for each run of dates without sales.
 
     ``lines`` are typed lines (see :func:`tillroll.sources.sales_files.typed`)
     of any set of files; each line's file label decides which as-of years
-    may use it.  Returns period, as_of, keys and m_cur, m_prev per measure.
-    Dates without any group give no rows.  With ``with_counts`` each row also
-    holds ``n_cur`` and ``n_prev``, the lines of each window, so a group
-    whose lines are all unparsable still shows which years it sold in.
-    ``partitions`` fixes the shuffle width before the running window; by
-    default it follows ``spark.sql.shuffle.partitions`` and adaptive
-    execution may merge small partitions.
+    may use it.  Returns period, keys, m_cur and m_prev per measure, and the
+    first and last as-of date the row holds for, ``valid_from`` and ``valid_to``.
+    Runs of a group never overlap; neighbours may hold the same figures.  With
+    ``with_counts`` each row also holds ``n_cur`` and ``n_prev``, the lines of
+    each window, so a group whose lines are all unparsable still shows which
+    years it sold in.
     """
     lo, hi = check_range(start, end)
     for p in periods:
         if p not in PERIODS:
             raise ValueError(f"period must be 'ytd' or 'mtd', not {p!r}")
-    spark = lines.sparkSession
-    width = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    share = max(1, width // len(periods))
-    buckets = {p: max(1, share // _anchor_count(lo, hi, p)) for p in periods}
 
     daily = daily_side_totals(labelled_lines(lines), lo, hi, periods, keys, measures, date_col)
     events = _events(daily, periods, keys, measures, date_col)
@@ -206,14 +182,10 @@ def backfill(
             (F.col("period") == p) & (F.col("_anchor") >= F.lit(first_anchor[p]))
         )
     events = events.where(relevant & (F.col("_pos") <= F.lit(hi)))
-    events = events.withColumn("_bucket", _bucket(keys, buckets))
-    # Without an explicit width, adaptive execution may merge small partitions.
-    by = ["period", "_anchor", "_bucket"]
-    events = events.repartition(partitions, *by) if partitions else events.repartition(*by)
 
     # Events tied on a position get one running row each; only the last of
     # them reaches the next position, the others cover no date and drop out.
-    order = Window.partitionBy("period", "_anchor", "_bucket", *keys).orderBy("_pos")
+    order = Window.partitionBy("period", "_anchor", *keys).orderBy("_pos")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = [F.sum(c).over(running).cast(dtype).alias(c) for c in side_columns(measures)]
     counts = ["n_cur", "n_prev"] if with_counts else []
@@ -226,13 +198,31 @@ def backfill(
         "period",
         *keys,
         *sums,
-        F.greatest(F.col("_pos"), F.lit(lo)).alias("_lo"),
-        F.least(F.coalesce(F.date_sub(nxt, 1), anchor_end), anchor_end, F.lit(hi)).alias("_hi"),
-    )
-    return carried.where(F.col("_lo") <= F.col("_hi")).select(
-        "period",
-        F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("as_of"),
-        *keys,
-        *side_columns(measures),
         *counts,
+        F.greatest(F.col("_pos"), F.lit(lo)).alias("valid_from"),
+        F.least(F.coalesce(F.date_sub(nxt, 1), anchor_end), anchor_end, F.lit(hi)).alias("valid_to"),
     )
+    return carried.where(F.col("valid_from") <= F.col("valid_to"))
+
+
+def backfill(lines: DataFrame, start, end, periods: Sequence[str] = PERIODS, with_counts: bool = False, **options) -> DataFrame:
+    """YTD and/or MTD comparison rows for every as-of date in [start, end].
+
+    Each run of :func:`comparison_runs`, which also takes the other options,
+    is given out once for each of its dates: period, as_of, keys, and m_cur,
+    m_prev per measure.  Dates without any group give no rows.
+    """
+    runs = comparison_runs(lines, start, end, periods, with_counts=with_counts, **options)
+    as_of = F.explode(F.sequence("valid_from", "valid_to")).alias("as_of")
+    return runs.select("period", as_of, *[c for c in runs.columns if c not in ("period", "valid_from", "valid_to")])
+
+
+def merged_runs(runs: DataFrame, keys: Sequence[str] = KEYS, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The runs with neighbours of equal figures joined to one; a day between two runs keeps them apart."""
+    unit, sides = ["period", *keys], side_columns(measures)
+    order = Window.partitionBy(*unit).orderBy("valid_from")
+    same = F.struct(*sides).eqNullSafe(F.lag(F.struct(*sides)).over(order)) & (F.date_add(F.lag("valid_to").over(order), 1) == F.col("valid_from"))
+    numbered = runs.withColumn("_new", F.when(same, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(order))
+    figures = [F.first(c).alias(c) for c in sides]
+    merged = numbered.groupBy(*unit, "_run").agg(F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"), *figures)
+    return merged.select(*unit, "valid_from", "valid_to", *sides)

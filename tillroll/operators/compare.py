@@ -1,7 +1,6 @@
 """Period-to-date comparison for one as-of date: this year beside last year.
 
-The two windows are summed in one aggregate: lines of either window are kept,
-grouped once by the keys, and each side takes ``sum(when(in_window, m))``.
+The two windows are summed in one aggregate over the lines of either window.
 That is one scan and one shuffle instead of two aggregates and a join, and
 a group present in one window only gets NULLs on the other side for free.
 """
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import as_date, yy
+from tillroll.operators.aggregate import side_by_side
 from tillroll.schema import CUR, KEYS, MEASURES, PREV, SALES_DATE, SUM_TYPE, side_columns
 
 
@@ -77,17 +77,8 @@ def period_comparison(
     date = F.col(date_col)
     in_cur = date.between(F.lit(w.cur_lo), F.lit(w.cur_hi))
     in_prev = date.between(F.lit(w.prev_lo), F.lit(w.prev_hi))
-    sides = {CUR: in_cur, PREV: in_prev}
-    aggs = [
-        F.sum(F.when(sides[s], F.col(m))).cast(dtype).alias(f"{m}_{s}")
-        for m in measures
-        for s in (CUR, PREV)
-    ]
-    if with_counts:
-        aggs += [F.count(F.when(in_cur, 1)).alias("n_cur"), F.count(F.when(in_prev, 1)).alias("n_prev")]
-    out = lines.where(in_cur | in_prev).groupBy(*keys).agg(*aggs)
-    cols = [*keys, *side_columns(measures)] + (["n_cur", "n_prev"] if with_counts else [])
-    return out.select(*cols)
+    out = side_by_side(lines, in_cur, in_prev, keys, measures, dtype, with_counts)
+    return out.select(*keys, *side_columns(measures), *(["n_cur", "n_prev"] if with_counts else []))
 
 
 def key_status(n_cur, n_prev):

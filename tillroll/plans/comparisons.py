@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import tables
-from tillroll.functions.dates import check_range
-from tillroll.operators.aggregate import align, filter_period, grouped_sum as sum_by_keys
+from tillroll.functions.dates import as_date, check_range
+from tillroll.operators.aggregate import filter_period, grouped_sum as sum_by_keys, side_by_side
 from tillroll.operators.backfill import backfill, needed_years
 from tillroll.operators.compare import key_status, period_comparison, windows, year_labelled
 from tillroll.operators.order import with_position
@@ -58,9 +58,9 @@ def null_safe_align(
     cur_hi="2025-01-31",
 ) -> DataFrame:
     """Two separately summed ranges side by side on all keys, NULL matching NULL."""
-    prev = grouped_sum(spark, root, prev_lo, prev_hi)
-    cur = grouped_sum(spark, root, cur_lo, cur_hi)
-    return align(prev, cur)
+    day = F.col(SALES_DATE)
+    cur, prev = (day.between(F.lit(as_date(lo)), F.lit(as_date(hi))) for lo, hi in ((cur_lo, cur_hi), (prev_lo, prev_hi)))
+    return side_by_side(all_sales_lines(tables.lines(spark, root)), cur, prev)
 
 
 def comparison(spark: SparkSession, root: str, period: str, as_of, with_counts: bool = False) -> DataFrame:

@@ -7,7 +7,8 @@ partitions (dynamic partition overwrite) and leaves the rest untouched.
 Every written unit also gets one placeholder row.  That keeps an empty unit
 listed, and makes its rewrite replace earlier content even when the new
 content has no rows, since a unit with no row would otherwise not be
-touched by the overwrite.  Readers never see the placeholder.
+touched by the overwrite.  Readers never see the placeholder.  A unit is
+stored as one file, or as several of Spark's advisory partition size.
 
 For exchange with the older export layout, a store can be shown as a file
 listing (``file_name``) and rows tagged with ``file_name``, and can be filled
@@ -90,7 +91,9 @@ class PartitionedStore:
             *[F.col(u).cast(self.schema[u].dataType).alias(u) for u in self.unit_names],
         )
         (
+            # A unit's rows and placeholder meet in one task, which Spark splits where a unit is large.
             real.unionByName(marks)
+            .hint("rebalance", *[F.col(u) for u in self.unit_names])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.unit_names)
