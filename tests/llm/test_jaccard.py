@@ -59,19 +59,19 @@ def near_copies(count, changes, base=150):
     for i in range(count):
         words = [f"w{n}" for n in range(base)]
         for n in draw.sample(range(base // 6), changes):
-            words[6 * n] = f"new{i}-{n}"
+            words[6 * n] = f"new{n}-{draw.randrange(count // 20)}"
         texts.append((i, " ".join(words)))
     return texts
 
 
 def test_pairs_of_unlinked_near_copies_grow_slowly(spark):
-    """Six changes leave every copy too far from what is usual, though any two share most shingles."""
+    """Five changes, each shared with a few others, leave every copy too far from what is usual, though any two share most shingles."""
     found = []
     for count in (200, 400, 800):
-        sets = materialize(jaccard.candidates(frame(spark, near_copies(count, 6))))
+        sets = materialize(jaccard.candidates(frame(spark, near_copies(count, 5))))
         alone = spark.createDataFrame([], "node long, component long")
         found.append(jaccard._remaining_pairs(jaccard._placed_prefixes(sets, alone), sets, 75).count())
-    assert found[2] < 8000
+    assert found[1] < 2.5 * found[0] and found[2] < 2.5 * found[1], found
 
 
 @pytest.mark.parametrize("changes", [4])

@@ -213,17 +213,6 @@ def _placed_prefixes(sets: DataFrame, found: DataFrame) -> DataFrame:
     return _prefixes(placed, "digest", "component").select("code", "component", F.struct("size", "place", "digest").alias("x"))
 
 
-def _component_pairs(rows: DataFrame, percent: int, draws: int = 4) -> DataFrame:
-    """For each prefix shingle, every set outside the largest component with a few sets drawn from that component."""
-    drawn = [F.min(F.struct(F.xxhash64(F.lit(i), "x.digest").alias("draw"), "x")).alias(f"drawn{i}") for i in range(draws)]
-    parts = rows.groupBy("code", "component").agg(F.count("*").alias("n"), *drawn)
-    own = F.struct("n", "component", F.array(*[f"drawn{i}.x" for i in range(draws)]).alias("drawn"))
-    top = parts.groupBy("code").agg(F.max(own).alias("top"), F.count("*").alias("parts")).filter("parts > 1")
-    others = top.select("code", F.col("top.component").alias("other"), F.explode(F.array_distinct("top.drawn")).alias("y"))
-    pairs = rows.join(others, "code").filter(F.col("component") != F.col("other"))
-    return pairs.filter(_can_be_similar("x", "y", percent)).select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")).distinct()
-
-
 def _remaining_pairs(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """All pairs that share a prefix shingle and may be similar, but are not yet connected.
 
@@ -296,11 +285,10 @@ def _plain_pairs(compared: DataFrame, percent: int) -> DataFrame:
 
 
 def _all_components(sets: DataFrame, percent: int) -> DataFrame:
-    """Component of every set that has a similar one: through groups, then between components, then pair by pair."""
+    """Component of every set that has a similar one: through groups first, then through the pairs that remain."""
     links = materialize(_grouped_links(sets, percent), "similar-pairs")
-    for pairs in (lambda rows: _component_pairs(rows, percent), lambda rows: _remaining_pairs(rows, sets, percent)):
-        links = links.union(materialize(_verified(pairs(_placed_prefixes(sets, connected(links))), sets, percent), "similar-pairs"))
-    return connected(links)
+    pairs = _remaining_pairs(_placed_prefixes(sets, connected(links)), sets, percent)
+    return connected(links.union(materialize(_verified(pairs, sets, percent), "similar-pairs")))
 
 
 def similar_groups(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
