@@ -82,7 +82,11 @@ def test_result_does_not_depend_on_partitioning(spark):
     rows = [(d, s, y, v, int(late)) for d, s, y, v, late in rows]
     lines = _frame(spark, rows)
     a = backfill(lines, "2024-02-20", "2024-03-05")
-    b = backfill(lines.repartition(7), "2024-02-20", "2024-03-05", partitions=3)
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3)
+    b = backfill(lines.repartition(7), "2024-02-20", "2024-03-05")
+    b = spark.createDataFrame(b.collect(), b.schema)
+    spark.conf.set("spark.sql.shuffle.partitions", width)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     keys = ["period", "as_of", *KEYS]
     assert a.groupBy(*keys).count().where("count > 1").count() == 0
