@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import STANDARD_HEADER, lines_frame, listing_frame, measure_cols
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duckdb_rows
 from tillroll import tables
 from tillroll.plans import articles, comparisons, growth, intervals, jobs, names, revisions, unusual
 from tillroll.sources.sales_files import all_sales_lines
@@ -18,7 +18,6 @@ CASES = [
     (intervals.snapshot_interval_job, intervals.SNAPSHOT_INTERVAL_JOB_SQL),
     (revisions.sales_revision_job, revisions.SALES_REVISION_JOB_SQL),
     (names.name_history, names.NAME_HISTORY_SQL),
-    (growth.growth_driver_report, growth.GROWTH_DRIVER_REPORT_SQL),
     (articles.best_seller_report, articles.BEST_SELLER_REPORT_SQL),
     (unusual.unusual_sales_days, unusual.UNUSUAL_SALES_DAYS_SQL),
 ]
@@ -69,6 +68,16 @@ def test_names_that_change_and_return(spark):
     assert [(r.name, r.valid_from.day, r.valid_to and r.valid_to.day) for r in found] == [("NORTH", 1, 1), ("SOUTH", 2, 4), ("EAST", 5, None)]
 
 
+def test_growth_drivers_match_reference_sql(spark, sf001):
+    """Effects are sums of doubles, whose last decimal depends on the order of adding."""
+    found = growth.growth_driver_report(spark, sf001)
+    columns, reference = duckdb_rows(sf001, growth.GROWTH_DRIVER_REPORT_SQL)
+    expected = {r[:10]: r[10:] for r in reference}
+    own = {tuple(r)[:10]: tuple(r)[10:] for r in found.collect()}
+    assert found.columns == columns and own.keys() == expected.keys() and len(reference) == len(own)
+    assert all(abs(a - b) < 1e-5 for k, effects in own.items() for a, b in zip(effects, expected[k], strict=True))
+
+
 def test_growth_effects_add_up(spark, sf0001):
     report = growth.growth_driver_report(spark, sf0001, "2024-02", "2024-03")
     gap = F.abs(F.col("volume_effect") + F.col("price_effect") + F.col("mix_effect") - (F.col("netsales_cur") - F.col("netsales_prev")).cast("double"))
