@@ -13,7 +13,7 @@ from tests.helpers import STANDARD_HEADER
 from tests.oracle import assert_same
 from tillroll import tables
 from tillroll.plans import exports, growth, jobs
-from tillroll.sources.csv_files import typed_csv_lines
+from tillroll.sources.csv_files import read_exports, typed_csv_lines
 from tillroll.sources.sales_files import all_sales_lines
 from tillroll.streaming import csv_load
 
@@ -74,5 +74,27 @@ def test_exports_give_the_lines_and_snapshots_of_the_landed_table(spark, sf0001)
     assert _same(exports.csv_snapshot_job(spark, sf0001, *days), jobs.daily_snapshot_job(spark, sf0001, *days))
 
 
+def test_folder_of_files_gives_the_snapshots_of_the_landed_table(spark, sf0001, tmp_path):
+    for f in tables.csv_files(spark, sf0001).collect():
+        (tmp_path / f.file_path).parent.mkdir(exist_ok=True)
+        (tmp_path / f.file_path).write_bytes(f.content.encode())
+    days = ("2025-02-27", "2025-03-02")
+    # Files are cut into many parts, so most of their lines stand in parts without a header.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = exports.folder_snapshot_job(spark, str(tmp_path), *days)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert _same(found, jobs.daily_snapshot_job(spark, sf0001, *days))
+
+
+def test_folder_without_a_year_or_a_column_fails_by_name(spark, tmp_path):
+    (tmp_path / "sales_article_24_0105_r00.csv").write_text("tanggal,store_code\n2024-01-01,1\n")
+    with pytest.raises(FileNotFoundError, match="2023"):
+        read_exports(spark, str(tmp_path), [2023, 2024])
+    with pytest.raises(ValueError, match="sales_article_24_0105_r00.csv lacks store_desc"):
+        read_exports(spark, str(tmp_path), [2024])
+
+
 def test_growth_rollup(spark, sf0001):
     assert assert_same(growth.growth_rollup_report(spark, sf0001), sf0001, growth.GROWTH_ROLLUP_REPORT_SQL) > 0

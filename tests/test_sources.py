@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import STANDARD_HEADER, lines_frame, listing_frame
 from tillroll.sources import sales_files as sf
-from tillroll.sources.csv_files import read_sales_csv
+from tillroll.sources.csv_files import read_exports
 
 SWAPPED = STANDARD_HEADER.replace("netsales,qty", "qty,netsales")
 NOTED = STANDARD_HEADER + ",note"
@@ -83,13 +83,14 @@ def test_csv_read_matches_columns_by_header(spark):
     _write(folder, "sales_article_20_0301_r00.csv", NOTED, [noted])
     _write(folder, "sales_article_20_0501_r00.csv", SWAPPED, [swapped])
     listing = listing_frame(spark, [f for f in FILES if f[0].startswith("sales_article_20") and f[0].endswith(".csv")])
-    df = read_sales_csv(spark, folder, listing, [2020], view="csv_test")
-    got = {r.source_file: (r.tanggal, r.netsales, r.qty, r.note) for r in df.collect()}
-    assert got == {
+    want = {
         "sales_article_20_0101_r00.csv": ("2020-01-02", "100.5", "2", None),
         "sales_article_20_0301_r00.csv": ("2020-03-02", "100.5", "2", "made-up note"),
         "sales_article_20_0501_r00.csv": ("2020-05-02", "300.25", "3", None),
     }
+    for known in (listing, None):
+        df = read_exports(spark, folder, [2020], known, view="csv_test")
+        assert {r.source_file: (r.tanggal, r.netsales, r.qty, r.note) for r in df.collect()} == want
     assert spark.table("csv_test").where(F.col("store_code") == "001").count() == 3
 
 

@@ -9,7 +9,7 @@ from tillroll import tables
 from tillroll.functions.dates import check_range
 from tillroll.operators.backfill import needed_years
 from tillroll.plans.jobs import snapshot_store, write_snapshots
-from tillroll.sources.csv_files import typed_csv_lines
+from tillroll.sources.csv_files import read_exports, typed_csv_lines, typed_lines
 from tillroll.sources.sales_files import is_year_file
 from tillroll.storage import fresh_dir
 from tillroll.streaming import csv_load
@@ -32,6 +32,18 @@ def csv_snapshot_job(
     return write_snapshots(snapshot_store(spark, store), lines, lo, hi)
 
 
+def folder_snapshot_job(
+    spark: SparkSession, folder: str, start, end, store: str | None = None, listing: DataFrame | None = None
+) -> DataFrame:
+    """Write the snapshots of [start, end] from the CSV files that lie in ``folder``, however large they are.
+
+    ``listing`` (file_path, header) spares reading the headers first.
+    """
+    lo, hi = check_range(start, end)
+    lines = typed_lines(read_exports(spark, folder, needed_years(lo, hi), listing))
+    return write_snapshots(snapshot_store(spark, store), lines, lo, hi)
+
+
 def streaming_csv_load(
     spark: SparkSession, root: str, table: str | None = None, progress: str | None = None
 ) -> DataFrame:
