@@ -19,6 +19,7 @@ CASES = [
     (revisions.sales_revision_job, revisions.SALES_REVISION_JOB_SQL),
     (names.name_history, names.NAME_HISTORY_SQL),
     (articles.best_seller_report, articles.BEST_SELLER_REPORT_SQL),
+    (articles.article_range_report, articles.ARTICLE_RANGE_REPORT_SQL),
     (unusual.unusual_sales_days, unusual.UNUSUAL_SALES_DAYS_SQL),
 ]
 
@@ -82,3 +83,17 @@ def test_growth_effects_add_up(spark, sf0001):
     report = growth.growth_driver_report(spark, sf0001, "2024-02", "2024-03")
     gap = F.abs(F.col("volume_effect") + F.col("price_effect") + F.col("mix_effect") - (F.col("netsales_cur") - F.col("netsales_prev")).cast("double"))
     assert report.agg(F.max(gap)).first()[0] < 1e-5
+
+
+def test_article_range_counts_each_article_from_its_first_day(spark):
+    sold = [("23", "2023-02-28", "1", "A"), ("23", "2023-03-01", "1", "B"), ("24", "2024-01-05", "1", "A"), ("24", "2024-02-29", "1", "A")]
+    sold += [("24", "2024-02-29", "2", "A"), ("24", "2024-03-01", "2", "C"), ("24", "2024-03-01", None, None), ("22", "2024-03-01", "2", "D")]
+    lines = lines_frame(spark, [{"source_file": f"sales_article_{y}_a.csv", "tanggal": t, "store_code": s, "article_code": a} for y, t, s, a in sold])
+    found = articles.article_range(articles.article_lines(lines, [2022, 2023, 2024]), "2024-02-29", "2024-03-01")
+    got = {(r.period, r.as_of.day, r.scope, r.store_code): (r.n_articles_cur, r.n_articles_prev) for r in found.collect()}
+    assert got == {
+        ("ytd", 29, "store", "1"): (1, 1), ("ytd", 29, "store", "2"): (1, 0), ("ytd", 29, "chain", None): (1, 1),
+        ("mtd", 29, "store", "1"): (1, 1), ("mtd", 29, "store", "2"): (1, 0), ("mtd", 29, "chain", None): (1, 1),
+        ("ytd", 1, "store", "1"): (1, 2), ("ytd", 1, "store", "2"): (2, 0), ("ytd", 1, "store", None): (0, 0), ("ytd", 1, "chain", None): (2, 2),
+        ("mtd", 1, "store", "1"): (0, 1), ("mtd", 1, "store", "2"): (1, 0), ("mtd", 1, "store", None): (0, 0), ("mtd", 1, "chain", None): (1, 1),
+    }

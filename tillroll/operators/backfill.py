@@ -145,66 +145,84 @@ def _events(daily: DataFrame, periods: Sequence[str], keys, measures, date_col)
     return out.withColumn("_anchor", anchor)
 
 
-def comparison_runs(
+def range_events(
     lines: DataFrame,
-    start,
-    end,
+    lo: _dt.date,
+    hi: _dt.date,
     periods: Sequence[str] = PERIODS,
     keys: Sequence[str] = KEYS,
     measures: Sequence[str] = MEASURES,
     date_col: str = SALES_DATE,
-    dtype: str = SUM_TYPE,
-    with_counts: bool = False,
 ) -> DataFrame:
-    """YTD and/or MTD comparisons of the as-of dates in [start, end], one row for each run of dates without sales.
-
-    ``lines`` are typed lines (see :func:`tillroll.sources.sales_files.typed`)
-    of any set of files; each line's file label decides which as-of years
-    may use it.  Returns period, keys, m_cur and m_prev per measure, and the
-    first and last as-of date the row holds for, ``valid_from`` and ``valid_to``.
-    Runs of a group never overlap; neighbours may hold the same figures.  With
-    ``with_counts`` each row also holds ``n_cur`` and ``n_prev``, the lines of
-    each window, so a group whose lines are all unparsable still shows which
-    years it sold in.
-    """
-    lo, hi = check_range(start, end)
+    """The events that as-of dates of [lo, hi] read: period, ``_anchor``, ``_pos``, keys, m_cur, m_prev, ``_n_cur``, ``_n_prev``."""
     for p in periods:
         if p not in PERIODS:
             raise ValueError(f"period must be 'ytd' or 'mtd', not {p!r}")
-
     daily = daily_side_totals(labelled_lines(lines), lo, hi, periods, keys, measures, date_col)
-    events = _events(daily, periods, keys, measures, date_col)
-
     first_anchor = {p: (lo.replace(month=1, day=1) if p == "ytd" else lo.replace(day=1)) for p in periods}
     relevant = F.lit(False)
     for p in periods:
-        relevant = relevant | (
-            (F.col("period") == p) & (F.col("_anchor") >= F.lit(first_anchor[p]))
-        )
-    events = events.where(relevant & (F.col("_pos") <= F.lit(hi)))
+        relevant = relevant | ((F.col("period") == p) & (F.col("_anchor") >= F.lit(first_anchor[p])))
+    return _events(daily, periods, keys, measures, date_col).where(relevant & (F.col("_pos") <= F.lit(hi)))
 
+
+def carry_forward(events: DataFrame, lo: _dt.date, hi: _dt.date, keys: Sequence[str], totals: dict[str, tuple[str, str]]) -> DataFrame:
+    """Running totals of the events, one row for each run of dates in [lo, hi] without a new event.
+
+    ``totals`` maps each result column to the event column summed up and its type.
+    """
     # Events tied on a position get one running row each; only the last of
     # them reaches the next position, the others cover no date and drop out.
     order = Window.partitionBy("period", "_anchor", *keys).orderBy("_pos")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = [F.sum(c).over(running).cast(dtype).alias(c) for c in side_columns(measures)]
-    counts = ["n_cur", "n_prev"] if with_counts else []
-    sums += [F.sum(f"_{c}").over(running).alias(c) for c in counts]
+    sums = [F.sum(c).over(running).cast(dtype).alias(name) for name, (c, dtype) in totals.items()]
     nxt = F.lead("_pos").over(order)
-    anchor_end = F.when(F.col("period") == "ytd", period_end(F.col("_anchor"), "ytd")).otherwise(
-        period_end(F.col("_anchor"), "mtd")
-    )
+    anchor_end = F.when(F.col("period") == "ytd", period_end(F.col("_anchor"), "ytd")).otherwise(period_end(F.col("_anchor"), "mtd"))
     carried = events.select(
         "period",
         *keys,
         *sums,
-        *counts,
         F.greatest(F.col("_pos"), F.lit(lo)).alias("valid_from"),
         F.least(F.coalesce(F.date_sub(nxt, 1), anchor_end), anchor_end, F.lit(hi)).alias("valid_to"),
     )
     return carried.where(F.col("valid_from") <= F.col("valid_to"))
 
 
+def each_date(runs: DataFrame) -> DataFrame:
+    """Every run once for each of its dates: period, as_of, then the other columns."""
+    as_of = F.explode(F.sequence("valid_from", "valid_to")).alias("as_of")
+    return runs.select("period", as_of, *[c for c in runs.columns if c not in ("period", "valid_from", "valid_to")])
+
+
+def comparison_runs(
+    lines: DataFrame,
+    start,
+    end,
+    periods: Sequence[str] = PERIODS,
+    keys: Sequence[str] = KEYS,
+    measures: Sequence[str] = MEASURES,
+    date_col: str = SALES_DATE,
+    dtype: str = SUM_TYPE,
+    with_counts: bool = False,
+) -> DataFrame:
+    """YTD and/or MTD comparisons of the as-of dates in [start, end], one row for each run of dates without sales.
+
+    ``lines`` are typed lines (see :func:`tillroll.sources.sales_files.typed`)
+    of any set of files; each line's file label decides which as-of years
+    may use it.  Returns period, keys, m_cur and m_prev per measure, and the
+    first and last as-of date the row holds for, ``valid_from`` and ``valid_to``.
+    Runs of a group never overlap; neighbours may hold the same figures.  With
+    ``with_counts`` each row also holds ``n_cur`` and ``n_prev``, the lines of
+    each window, so a group whose lines are all unparsable still shows which
+    years it sold in.
+    """
+    lo, hi = check_range(start, end)
+    totals = {c: (c, dtype) for c in side_columns(measures)}
+    if with_counts:
+        totals |= {"n_cur": ("_n_cur", "bigint"), "n_prev": ("_n_prev", "bigint")}
+    return carry_forward(range_events(lines, lo, hi, periods, keys, measures, date_col), lo, hi, keys, totals)
+
+
 def backfill(lines: DataFrame, start, end, periods: Sequence[str] = PERIODS, with_counts: bool = False, **options) -> DataFrame:
     """YTD and/or MTD comparison rows for every as-of date in [start, end].
 
@@ -212,9 +230,7 @@ def backfill(lines: DataFrame, start, end, periods: Sequence[str] = PERIODS, wit
     is given out once for each of its dates: period, as_of, keys, and m_cur,
     m_prev per measure.  Dates without any group give no rows.
     """
-    runs = comparison_runs(lines, start, end, periods, with_counts=with_counts, **options)
-    as_of = F.explode(F.sequence("valid_from", "valid_to")).alias("as_of")
-    return runs.select("period", as_of, *[c for c in runs.columns if c not in ("period", "valid_from", "valid_to")])
+    return each_date(comparison_runs(lines, start, end, periods, with_counts=with_counts, **options))
 
 
 def merged_runs(runs: DataFrame, keys: Sequence[str] = KEYS, measures: Sequence[str] = MEASURES) -> DataFrame:
