@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import STANDARD_HEADER, lines_frame, listing_frame, measure_cols
 from tests.oracle import assert_same, duckdb_rows
 from tillroll import tables
+from tillroll.operators.backfill import backfill
 from tillroll.plans import articles, comparisons, growth, intervals, jobs, names, revisions, unusual
 from tillroll.sources.sales_files import all_sales_lines
 
@@ -18,6 +19,7 @@ CASES = [
     (intervals.snapshot_interval_job, intervals.SNAPSHOT_INTERVAL_JOB_SQL),
     (revisions.sales_revision_job, revisions.SALES_REVISION_JOB_SQL),
     (names.name_history, names.NAME_HISTORY_SQL),
+    (names.current_name_snapshot_job, names.CURRENT_NAME_SNAPSHOT_JOB_SQL),
     (articles.best_seller_report, articles.BEST_SELLER_REPORT_SQL),
     (articles.article_range_report, articles.ARTICLE_RANGE_REPORT_SQL),
     (unusual.unusual_sales_days, unusual.UNUSUAL_SALES_DAYS_SQL),
@@ -97,3 +99,21 @@ def test_article_range_counts_each_article_from_its_first_day(spark):
         ("ytd", 1, "store", "1"): (1, 2), ("ytd", 1, "store", "2"): (2, 0), ("ytd", 1, "store", None): (0, 0), ("ytd", 1, "chain", None): (2, 2),
         ("mtd", 1, "store", "1"): (0, 1), ("mtd", 1, "store", "2"): (1, 0), ("mtd", 1, "store", None): (0, 0), ("mtd", 1, "chain", None): (1, 1),
     }
+
+
+def test_coarser_groups_keep_every_total(spark, sf0001):
+    days = ("2025-01-30", "2025-02-02")
+    named, split = names.current_name_snapshot_job(spark, sf0001, *days), jobs.daily_snapshot_job(spark, sf0001, *days)
+    unit, codes = ["period", "as_of"], ["store_code", "directorate_code", "div", "cat", "subcat", "system"]
+    assert named.groupBy(*unit, *codes).count().where("count > 1").count() == 0
+    assert named.count() == split.select(*unit, *codes).distinct().count()
+    totals = [F.sum(m) for m in ("netsales_cur", "netsales_prev", "qty_prev")]
+    assert rows(named.groupBy(*unit).agg(*totals)) == rows(split.groupBy(*unit).agg(*totals))
+
+
+def test_renamed_store_stands_beside_its_last_year(spark):
+    sold = [("23", "2023-03-01", "Old", "5"), ("24", "2024-03-01", "old ", "1"), ("24", "2024-03-02", "New", "2")]
+    lines = all_sales_lines(lines_frame(spark, [{"source_file": f"sales_article_{y}_a.csv", "tanggal": t, "store_code": "1", "store_desc": n, "netsales": v} for y, t, n, v in sold]))
+    summed = backfill(lines, "2024-03-01", "2024-03-02", ["ytd"], keys=["store_code", "directorate_code", "div", "cat", "subcat", "system"])
+    found = names.with_names_of_the_day(summed, names.names_over_time(lines), "2024-03-01", "2024-03-02").orderBy("as_of").collect()
+    assert [(r.as_of.day, r.store_desc, r.netsales_cur, r.netsales_prev) for r in found] == [(1, "OLD", 1, 5), (2, "NEW", 3, 5)]
