@@ -110,7 +110,9 @@ def daily_side_totals(
     t = F.col(date_col)
     lag = F.pmod(F.year(t) - F.col("_label"), F.lit(100))
     return (
-        lines.withColumn("_lag", lag)
+        # Stored totals are read only as far as their files hold these days.
+        lines.where(t.between(F.lit(_dt.date(lo.year - 1, 1, 1)), F.lit(hi)))
+        .withColumn("_lag", lag)
         .withColumn(date_col, counted_day(t, lo, hi, periods))
         .where(F.col(date_col).isNotNull() & F.col("_lag").isin(0, 1, 99))
         .groupBy(date_col, *keys, "_lag")
