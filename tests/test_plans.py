@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from tillroll.plans import comparisons as C
 from tillroll.plans import monthly as MO
 
@@ -48,3 +50,9 @@ def test_no_python_in_any_plan(spark, sf001):
 def test_monthly_report_broadcasts_the_month_choice(spark, sf001):
     plan = _plan(MO.monthly_report(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize("report", [C.daily_key_totals])
+def test_lines_are_not_summed_in_memory_before_the_shuffle(spark, sf001, report):
+    """Sums over groups of few lines would hold nearly every line of a task."""
+    assert "HashAggregate" not in _plan(report(spark, sf001)).split("Exchange hashpartitioning")[-1]
