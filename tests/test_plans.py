@@ -52,7 +52,7 @@ def test_monthly_report_broadcasts_the_month_choice(spark, sf001):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
-@pytest.mark.parametrize("report", [C.daily_key_totals])
+@pytest.mark.parametrize("report", [C.daily_key_totals, C.running_ytd_totals])
 def test_lines_are_not_summed_in_memory_before_the_shuffle(spark, sf001, report):
     """Sums over groups of few lines would hold nearly every line of a task."""
     assert "HashAggregate" not in _plan(report(spark, sf001)).split("Exchange hashpartitioning")[-1]
