@@ -8,6 +8,7 @@ import pytest
 
 from tillroll.plans import comparisons as C
 from tillroll.plans import monthly as MO
+from tillroll.plans.files import duplicate_row_report
 
 
 def _plan(df) -> str:
@@ -52,7 +53,7 @@ def test_monthly_report_broadcasts_the_month_choice(spark, sf001):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
-@pytest.mark.parametrize("report", [C.daily_key_totals, C.running_ytd_totals])
+@pytest.mark.parametrize("report", [C.daily_key_totals, C.running_ytd_totals, duplicate_row_report])
 def test_lines_are_not_summed_in_memory_before_the_shuffle(spark, sf001, report):
     """Sums over groups of few lines would hold nearly every line of a task."""
     assert "HashAggregate" not in _plan(report(spark, sf001)).split("Exchange hashpartitioning")[-1]

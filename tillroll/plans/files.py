@@ -96,7 +96,8 @@ def late_row_report(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
     """Lines occurring more than once in a file, with their number of copies."""
     cols = [SOURCE_FILE, *STANDARD_COLUMNS, NOTE]
-    counted = tables.lines(spark, root).groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies"))
+    # Most lines occur once, so counts taken before the shuffle would fill memory, spill and save nothing.
+    counted = tables.lines(spark, root).repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies"))
     return counted.where(F.col("n_copies") >= 2)
 
 
