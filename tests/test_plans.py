@@ -9,6 +9,7 @@ import pytest
 from tillroll.plans import comparisons as C
 from tillroll.plans import monthly as MO
 from tillroll.plans.files import duplicate_row_report
+from tillroll.plans.snapshots import affected_snapshot_dates
 
 
 def _plan(df) -> str:
@@ -57,3 +58,8 @@ def test_monthly_report_broadcasts_the_month_choice(spark, sf001):
 def test_lines_are_not_summed_in_memory_before_the_shuffle(spark, sf001, report):
     """Sums over groups of few lines would hold nearly every line of a task."""
     assert "HashAggregate" not in _plan(report(spark, sf001)).split("Exchange hashpartitioning")[-1]
+
+
+def test_late_groups_are_dealt_out_with_the_lines(spark, sf001):
+    """Sent to every task instead, they would leave all lines to the few tasks that read them."""
+    assert "ShuffledHashJoin [_group" in _plan(affected_snapshot_dates(spark, sf001))
