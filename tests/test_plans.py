@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tillroll.operators.backfill import merged_runs
 from tillroll.plans import comparisons as C
 from tillroll.plans import monthly as MO
 from tillroll.plans.files import duplicate_row_report
@@ -63,3 +64,9 @@ def test_lines_are_not_summed_in_memory_before_the_shuffle(spark, sf001, report)
 def test_late_groups_are_dealt_out_with_the_lines(spark, sf001):
     """Sent to every task instead, they would leave all lines to the few tasks that read them."""
     assert "ShuffledHashJoin [_group" in _plan(affected_snapshot_dates(spark, sf001))
+
+
+def test_merging_runs_holds_no_table_of_them(spark):
+    """Sorted rows are merged as they pass."""
+    runs = spark.range(1).selectExpr("'ytd' AS period", "'1' AS store_code", "DATE '2024-01-01' AS valid_from", "DATE '2024-01-02' AS valid_to", "1 AS qty_cur", "1 AS qty_prev")
+    assert "Aggregate" not in _plan(merged_runs(runs, ["store_code"], ["qty"]))

@@ -239,8 +239,10 @@ def merged_runs(runs: DataFrame, keys: Sequence[str] = KEYS, measures: Sequence[
     """The runs with neighbours of equal figures joined to one; a day between two runs keeps them apart."""
     unit, sides = ["period", *keys], side_columns(measures)
     order = Window.partitionBy(*unit).orderBy("valid_from")
-    same = F.struct(*sides).eqNullSafe(F.lag(F.struct(*sides)).over(order)) & (F.date_add(F.lag("valid_to").over(order), 1) == F.col("valid_from"))
-    numbered = runs.withColumn("_new", F.when(same, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(order))
-    figures = [F.first(c).alias(c) for c in sides]
-    merged = numbered.groupBy(*unit, "_run").agg(F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"), *figures)
-    return merged.select(*unit, "valid_from", "valid_to", *sides)
+    before = F.lag("valid_to").over(order)
+    same = F.struct(*sides).eqNullSafe(F.lag(F.struct(*sides)).over(order)) & (F.date_add(before, 1) == F.col("valid_from"))
+    end = F.last("valid_to").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    marked = runs.select("*", before.alias("_before"), end.alias("_end"), F.when(same, False).otherwise(True).alias("_new"))
+    # A merged run ends where the row before the next one ends.
+    valid_to = F.coalesce(F.lead("_before").over(order), "_end").alias("valid_to")
+    return marked.where("_new").select(*unit, "valid_from", valid_to, *sides)
