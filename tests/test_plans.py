@@ -6,10 +6,12 @@ import re
 
 import pytest
 
+from tillroll import tables
 from tillroll.operators.backfill import merged_runs
 from tillroll.plans import comparisons as C
 from tillroll.plans import monthly as MO
 from tillroll.plans.files import duplicate_row_report
+from tillroll.plans.revisions import total_versions
 from tillroll.plans.snapshots import affected_snapshot_dates
 
 
@@ -70,3 +72,8 @@ def test_merging_runs_holds_no_table_of_them(spark):
     """Sorted rows are merged as they pass."""
     runs = spark.range(1).selectExpr("'ytd' AS period", "'1' AS store_code", "DATE '2024-01-01' AS valid_from", "DATE '2024-01-02' AS valid_to", "1 AS qty_cur", "1 AS qty_prev")
     assert "Aggregate" not in _plan(merged_runs(runs, ["store_code"], ["qty"]))
+
+
+def test_versions_are_not_summed_in_memory_before_the_shuffle(spark, sf001):
+    plan = _plan(total_versions(C.dated_lines(spark, sf001), tables.files(spark, sf001)))
+    assert "HashAggregate" not in plan.split("Exchange hashpartitioning")[-1]
