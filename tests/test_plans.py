@@ -10,6 +10,7 @@ from tillroll import tables
 from tillroll.operators.backfill import merged_runs
 from tillroll.plans import comparisons as C
 from tillroll.plans import monthly as MO
+from tillroll.plans.exports import csv_folder_scan
 from tillroll.plans.files import duplicate_row_report
 from tillroll.plans.revisions import total_versions
 from tillroll.plans.snapshots import affected_snapshot_dates
@@ -77,3 +78,7 @@ def test_merging_runs_holds_no_table_of_them(spark):
 def test_versions_are_not_summed_in_memory_before_the_shuffle(spark, sf001):
     plan = _plan(total_versions(C.dated_lines(spark, sf001), tables.files(spark, sf001)))
     assert "HashAggregate" not in plan.split("Exchange hashpartitioning")[-1]
+
+
+def test_exports_are_spread_before_they_are_opened(spark, sf001):
+    assert "Exchange hashpartitioning(file_path" in _plan(csv_folder_scan(spark, sf001))
