@@ -82,3 +82,8 @@ def test_versions_are_not_summed_in_memory_before_the_shuffle(spark, sf001):
 
 def test_exports_are_spread_before_they_are_opened(spark, sf001):
     assert "Exchange hashpartitioning(file_path" in _plan(csv_folder_scan(spark, sf001))
+
+
+def test_a_header_is_matched_once_for_each_file(spark, sf001):
+    """Not again for every line: the plan's upper part, over the exploded lines, looks for no column names."""
+    assert "array_position" not in _plan(csv_folder_scan(spark, sf001)).split("Generate explode")[0]
