@@ -7,8 +7,10 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators import monthly as M
+from tillroll.operators.backfill import in_stretches
 from tillroll.plans.jobs import daily_snapshot_job, write_monthly
 from tillroll.plans.monthly import report_from, require_months
 from tillroll.schema import KEYS, SNAPSHOT_MEASURES
@@ -120,3 +122,15 @@ def test_a_small_snapshot_is_one_file(spark, sf0001, tmp_path):
     daily_snapshot_job(spark, sf0001, "2024-02-27", "2024-03-02", str(store))
     files = [len(list(unit.glob("*.parquet"))) for unit in store.glob("period=*/as_of=*")]
     assert files == [1] * 10
+
+
+def test_a_run_is_written_on_each_listed_date_and_travels_once_for_a_few(spark, store):
+    first, last = dt.date(2024, 2, 27), dt.date(2024, 3, 7)
+    runs = _rows(spark, [("ytd", first, "001", 1)]).withColumnRenamed("as_of", "valid_from").withColumn("valid_to", F.lit(last))
+    cut = in_stretches(runs, 3).select("valid_from", "valid_to").collect()
+    days = [r.valid_from + dt.timedelta(days=n) for r in cut for n in range((r.valid_to - r.valid_from).days + 1)]
+    assert sorted(days) == [first + dt.timedelta(days=n) for n in range(10)] and len(cut) <= 5
+    listed = [("ytd", first), ("ytd", last), ("mtd", first)]
+    store.write_runs(runs, _units(spark, listed))
+    assert sorted((r.period, r.as_of) for r in store.rows().collect()) == sorted(listed[:2])
+    assert sorted((r.period, r.as_of) for r in store.listing().collect()) == sorted(listed)

@@ -196,6 +196,14 @@ def each_date(runs: DataFrame) -> DataFrame:
     return runs.select("period", as_of, *[c for c in runs.columns if c not in ("period", "valid_from", "valid_to")])
 
 
+def in_stretches(runs: DataFrame, days: int) -> DataFrame:
+    """The runs cut where a stretch of ``days`` calendar days begins, with the number of their stretch as ``stretch``."""
+    number = [F.floor(F.unix_date(c) / days).cast("int") for c in ("valid_from", "valid_to")]
+    first = F.date_from_unix_date(F.col("stretch") * days)
+    cut = runs.withColumn("stretch", F.explode(F.sequence(*number)))
+    return cut.withColumns({"valid_from": F.greatest("valid_from", first), "valid_to": F.least("valid_to", F.date_add(first, days - 1))})
+
+
 def comparison_runs(
     lines: DataFrame,
     start,

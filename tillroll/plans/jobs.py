@@ -21,7 +21,7 @@ from tillroll import tables
 from tillroll.functions.dates import as_date, as_month, check_range
 from tillroll.functions.names import parsed_as_of
 from tillroll.operators import monthly as M
-from tillroll.operators.backfill import backfill, needed_years
+from tillroll.operators.backfill import comparison_runs, needed_years
 from tillroll.plans import monthly as monthly_sql
 from tillroll.plans import snapshots as snapshots_sql
 from tillroll.plans import sql_parts as sql
@@ -75,10 +75,7 @@ def write_snapshots(store: SnapshotStore, lines: DataFrame, start, end, pairs: D
         lo, hi = units.agg(F.min("as_of"), F.max("as_of")).first()
         if lo is None:
             return store.rows().where(F.lit(False)).select(*SNAPSHOT_COLUMNS)
-    rows = backfill(lines, lo, hi)
-    if pairs is not None:
-        rows = rows.join(units, ["period", "as_of"], "left_semi")
-    store.write(rows, units)
+    store.write_runs(comparison_runs(lines, lo, hi), units)
     written = store.rows().where(F.col("as_of").between(F.lit(lo), F.lit(hi)))
     if pairs is not None:
         written = written.join(units, ["period", "as_of"], "left_semi")

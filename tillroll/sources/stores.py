@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.names import parsed_as_of, parsed_period, snapshot_name
+from tillroll.operators.backfill import each_date, in_stretches
 from tillroll.schema import KEYS, MONTHLY_MEASURES, SNAPSHOT_MEASURES, SUM_TYPE, monthly_columns
 from tillroll.storage import read_or_empty
 
 PLACEHOLDER = "placeholder"
+# Days of snapshots that are written together.
+STRETCH = 3
 
 
 def _decimal() -> T.DecimalType:
@@ -79,26 +82,20 @@ class PartitionedStore:
         ``units`` lists every unit written, so a unit without rows is stored
         empty; every row must belong to a listed unit.
         """
-        data_cols = self.columns
-        real = rows.select(
-            F.lit(False).alias(PLACEHOLDER),
-            *[F.col(c).cast(self.schema[c].dataType).alias(c) for c in data_cols],
-            *[F.col(u).cast(self.schema[u].dataType).alias(u) for u in self.unit_names],
-        )
-        marks = units.select(
-            F.lit(True).alias(PLACEHOLDER),
-            *[F.lit(None).cast(self.schema[c].dataType).alias(c) for c in data_cols],
-            *[F.col(u).cast(self.schema[u].dataType).alias(u) for u in self.unit_names],
-        )
-        (
-            # A unit's rows and placeholder meet in one task, which Spark splits where a unit is large.
-            real.unionByName(marks)
-            .hint("rebalance", *[F.col(u) for u in self.unit_names])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.unit_names)
-            .parquet(self.root)
-        )
+        # A unit's rows and placeholder meet in one task, which Spark splits where a unit is large.
+        self._replace(self._marked(rows, units, self.unit_names).hint("rebalance", *self.unit_names))
+
+    def _marked(self, rows: DataFrame, units: DataFrame, where: Sequence[str]) -> DataFrame:
+        """The rows and a placeholder for each of ``units``; the columns ``where`` tell the unit of both."""
+        real = rows.select(F.lit(False).alias(PLACEHOLDER), *[F.col(c).cast(self.schema[c].dataType).alias(c) for c in self.columns], *where)
+        marks = units.select(F.lit(True).alias(PLACEHOLDER), *[F.lit(None).cast(self.schema[c].dataType).alias(c) for c in self.columns], *where)
+        return real.unionByName(marks)
+
+    def _replace(self, table: DataFrame) -> None:
+        """Store ``table`` in place of the units it holds."""
+        units = [F.col(u).cast(self.schema[u].dataType).alias(u) for u in self.unit_names]
+        writer = table.select(PLACEHOLDER, *self.columns, *units).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.unit_names).parquet(self.root)
 
 
 class SnapshotStore(PartitionedStore):
@@ -112,6 +109,17 @@ class SnapshotStore(PartitionedStore):
             SNAPSHOT_MEASURES,
         )
 
+    def write_runs(self, runs: DataFrame, units: DataFrame) -> None:
+        """Replace the given units with ``runs``, whose rows hold for every listed date from ``valid_from`` to ``valid_to``.
+
+        A row travels once for each stretch of a few days and is given out to
+        its dates only where they are written.  Longer stretches would move
+        still less, but leave a task more rows to write than its memory holds.
+        """
+        days = in_stretches(units.select("period", F.col("as_of").alias("valid_from"), F.col("as_of").alias("valid_to")), STRETCH)
+        table = self._marked(in_stretches(runs, STRETCH), days, ["period", "stretch", "valid_from", "valid_to"])
+        self._replace(each_date(table.hint("rebalance", "period", "stretch")).join(F.broadcast(units), ["period", "as_of"], "left_semi"))
+
     def listing(self) -> DataFrame:
         """file_name, period and as_of of every written snapshot."""
         return self.units_listed().select(
