@@ -117,7 +117,9 @@ class SnapshotStore(PartitionedStore):
         still less, but leave a task more rows to write than its memory holds.
         """
         days = in_stretches(units.select("period", F.col("as_of").alias("valid_from"), F.col("as_of").alias("valid_to")), STRETCH)
-        table = self._marked(in_stretches(runs, STRETCH), days, ["period", "stretch", "valid_from", "valid_to"])
+        # Stretches without a listed date stay behind.
+        needed = in_stretches(runs, STRETCH).join(F.broadcast(days), ["period", "stretch"], "left_semi")
+        table = self._marked(needed, days, ["period", "stretch", "valid_from", "valid_to"])
         self._replace(each_date(table.hint("rebalance", "period", "stretch")).join(F.broadcast(units), ["period", "as_of"], "left_semi"))
 
     def listing(self) -> DataFrame:
