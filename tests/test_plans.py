@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from tests.helpers import lines_frame
 from tillroll import tables
 from tillroll.operators.backfill import merged_runs
 from tillroll.plans import comparisons as C
@@ -64,6 +65,18 @@ def test_lines_are_not_summed_in_memory_before_the_shuffle(spark, sf001, report)
     assert "HashAggregate" not in _plan(report(spark, sf001)).split("Exchange hashpartitioning")[-1]
 
 
+@pytest.mark.parametrize("report", [C.daily_key_totals, C.running_ytd_totals])
+def test_more_lines_are_summed_by_more_tasks(spark, tmp_path, monkeypatch, report):
+    """A fixed number of tasks would need more memory each as the lines grow."""
+    monkeypatch.setattr(C, "LINES_PER_TASK", 10)
+    line = {"source_file": "sales_article_24_0101_r00.csv", "netsales": "1"}
+    rows = [line | {"store_code": str(i // 2), "tanggal": f"2024-01-0{1 + i % 2}"} for i in range(300)]
+    lines_frame(spark, rows).write.parquet(f"{tmp_path}/article_sales.parquet")
+    df = report(spark, str(tmp_path))
+    assert re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", _plan(df)) == ["30"]
+    assert df.count() == 300
+
+
 def test_late_groups_are_dealt_out_with_the_lines(spark, sf001):
     """Sent to every task instead, they would leave all lines to the few tasks that read them."""
     assert "ShuffledHashJoin [_group" in _plan(affected_snapshot_dates(spark, sf001))
